@@ -34,7 +34,12 @@ from tillroll.operators.validate import annotate_lines
 from tillroll.sources.feed import Feed
 from tillroll.sources.warehouse import Warehouse
 
-QUARANTINE_PATH = "stage/quarantine"
+
+
+def with_arrival_day(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the UTC+3 day each line's file arrived (NULL without a manifest row)."""
+    arrivals = files.select("file_id", local_business_date("arrived_at").alias("arrival_day"))
+    return lines.join(arrivals, "file_id", "left")
 
 
 def days_between(lo: dt.date, hi: dt.date) -> list[dt.date]:
@@ -90,13 +95,13 @@ class Loader:
 
     def write_quarantine(self, annotated: DataFrame) -> None:
         """Refused lines with reasons, partitioned by the UTC+3 day their file arrived."""
-        arrivals = self.feed.files.select("file_id", local_business_date("arrived_at").alias("arrival_day"))
-        q = quarantine(annotated).join(arrivals, "file_id", "left")
+        q = with_arrival_day(quarantine(annotated), self.feed.files)
         (
-            q.write.mode("overwrite")
+            q.select(*S.QUARANTINE_SCHEMA.fieldNames())
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("arrival_day")
-            .parquet(f"{self.warehouse.root}/{QUARANTINE_PATH}")
+            .parquet(self.warehouse.path("stage.quarantine"))
         )
 
     # ---- normalized store ------------------------------------------------

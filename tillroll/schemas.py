@@ -302,3 +302,29 @@ WAREHOUSE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
         ["calendar_id"],
     ),
 }
+
+QUARANTINE_SCHEMA = T.StructType(
+    RAW_FEED_SCHEMA.fields
+    + [
+        T.StructField("reason", T.StringType()),
+        T.StructField("bad_fields", T.ArrayType(T.StringType())),
+        T.StructField("arrival_day", T.DateType()),
+    ]
+)
+
+DAILY_KPIS_SCHEMA = T.StructType(
+    [
+        T.StructField("sales_count", T.LongType()),
+        T.StructField("avg_ticket", T.DoubleType()),
+        T.StructField("revenue", SUM_MONEY),
+        T.StructField("cogs", SUM_MONEY),
+        T.StructField("profit", SUM_MONEY),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+# Tables kept beside the seventeen: refused lines and the live daily figures.
+SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
+    "stage.quarantine": (QUARANTINE_SCHEMA, ["arrival_day"]),
+    "kpi.daily_sales": (DAILY_KPIS_SCHEMA, ["date"]),
+}

@@ -32,11 +32,11 @@ class Warehouse:
 
     @staticmethod
     def schema(table: str):
-        return S.WAREHOUSE_TABLES[table][0]
+        return (S.WAREHOUSE_TABLES.get(table) or S.SIDE_TABLES[table])[0]
 
     @staticmethod
     def partitions(table: str) -> list[str]:
-        return S.WAREHOUSE_TABLES[table][1]
+        return (S.WAREHOUSE_TABLES.get(table) or S.SIDE_TABLES[table])[1]
 
     def exists(self, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -44,10 +44,11 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(table))
         return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
 
-    def create(self) -> list[str]:
+    def create(self, side_tables: bool = False) -> list[str]:
         """Create every missing table empty, with its schema and partitioning."""
         created = []
-        for table, (schema, parts) in S.WAREHOUSE_TABLES.items():
+        tables = {**S.WAREHOUSE_TABLES, **(S.SIDE_TABLES if side_tables else {})}
+        for table, (schema, parts) in tables.items():
             if self.exists(table):
                 continue
             empty = self.spark.createDataFrame([], schema)
