@@ -40,16 +40,20 @@ def calendar_id(d: str | Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def calendar_parts(d: str | Column = "date") -> list[Column]:
+def calendar_part_map(d: str | Column = "date") -> dict[str, Column]:
     """day, week_number, month, year (calendar year, not ISO week-year), week_day."""
     d = _col(d)
-    return [
-        day_of_year(d).alias("day"),
-        iso_week(d).alias("week_number"),
-        F.month(d).alias("month"),
-        F.year(d).alias("year"),
-        iso_weekday(d).alias("week_day"),
-    ]
+    return {
+        "day": day_of_year(d),
+        "week_number": iso_week(d),
+        "month": F.month(d),
+        "year": F.year(d),
+        "week_day": iso_weekday(d),
+    }
+
+
+def calendar_parts(d: str | Column = "date") -> list[Column]:
+    return [c.alias(name) for name, c in calendar_part_map(d).items()]
 
 
 def local_business_date(ts: str | Column, offset_seconds: int = BUSINESS_UTC_OFFSET_SECONDS) -> Column:

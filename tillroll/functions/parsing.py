@@ -67,13 +67,8 @@ def canonical_date_text(d: str | Column) -> Column:
 def parse_time(c: str | Column) -> Column:
     """H:mm[:ss] text within 0:00-23:59:59 to ``HH:mm:ss`` text."""
     c = _col(c)
-    h = F.regexp_extract(c, TIME_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(c, TIME_PATTERN, 2).try_cast("int")
-    s = F.coalesce(
-        F.nullif(F.regexp_extract(c, TIME_PATTERN, 4), F.lit("")).try_cast("int"), F.lit(0)
-    )
-    ok = c.rlike(TIME_PATTERN) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
+    ts = F.try_to_timestamp(F.concat(F.lit("1970-01-01 "), c), F.lit("yyyy-MM-dd H:mm[:ss]"))
+    return F.when(c.rlike(TIME_PATTERN), F.date_format(ts, "HH:mm:ss"))
 
 
 def time_ok(c: str | Column) -> Column:
@@ -137,3 +132,23 @@ def parsed_fields() -> list[Column]:
             raise ValueError(name)
         out.append(v.alias("tax" if name == "tax_5perc" else name))
     return out
+
+
+def field_verdicts(parsed_prefix: str = "p_") -> list[tuple[str, Column]]:
+    """(feed column, passes) computed from the raw text and its parsed value.
+
+    Meant for a projection over already parsed columns (named
+    ``parsed_prefix + stage name``), so no rule is evaluated twice.
+    """
+    out: list[tuple[str, Column]] = []
+    for name in S.FEED_COLUMNS:
+        raw = F.col(name)
+        parsed = F.col(parsed_prefix + ("tax" if name == "tax_5perc" else name))
+        if name == "invoice_id":
+            ok = parsed.isNotNull()
+        elif name == "date":
+            ok = parsed.isNotNull()
+        else:
+            ok = raw.isNull() | parsed.isNotNull()
+        out.append((name, ok))
+    return out

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
-from tillroll.functions.calendar import calendar_id, calendar_parts
+from tillroll.functions.calendar import calendar_id, calendar_part_map, calendar_parts
 from tillroll.functions.parsing import parse_sale_date
 
 DEFAULT_CALENDAR = "base"
@@ -63,10 +63,18 @@ def star_from_sales(sales: DataFrame, holidays: DataFrame | None) -> DataFrame:
 
     Without a holiday list the flag is NULL and no join is planned.
     """
-    renamed = sales.withColumnRenamed("branch", "branch_name").withColumnRenamed(
-        "payment", "payment_method"
-    )
-    with_parts = renamed.select("*", *calendar_parts("date"))
+    source = {"branch_name": "branch", "payment_method": "payment"}
+    parts = {name: c.alias(name) for name, c in calendar_part_map("date").items()}
+    exprs = []
+    for name in S.STAR_COLUMNS:
+        if name in parts:
+            exprs.append(parts[name])
+        elif name == "is_holiday":
+            if holidays is None:
+                exprs.append(F.lit(None).cast("boolean").alias(name))
+        else:
+            exprs.append(F.col(source.get(name, name)).alias(name))
+    projected = sales.select(*exprs)
     if holidays is None:
-        return with_parts.withColumn("is_holiday", F.lit(None).cast("boolean")).select(*S.STAR_COLUMNS)
-    return with_holiday_flag(with_parts, holidays).select(*S.STAR_COLUMNS)
+        return projected
+    return with_holiday_flag(projected, holidays).select(*S.STAR_COLUMNS)

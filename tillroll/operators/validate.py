@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
-from tillroll.functions.parsing import field_checks, parsed_fields
+from tillroll.functions.parsing import field_checks, field_verdicts, parsed_fields
 from tillroll.sources.feed import header_complete
 
 PARSED_COLUMNS = S.STAGE_COLUMNS
@@ -32,24 +32,30 @@ def annotate_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     source order plus ``header`` when the file's header lacks a field; and
     ``is_valid``.
 
-    Only files with a broken header take part in the join, and the join is a
-    plain left join: Spark broadcasts that side only when its measured size
-    is small, and falls back to a shuffle join otherwise.
+    Each field is parsed once; the verdicts are read off the parsed values
+    in a second projection. Only files with a broken header take part in the
+    join, and the join is a plain left join: Spark broadcasts that side only
+    when its measured size is small, and falls back to a shuffle join
+    otherwise.
     """
-    checks = field_checks()
     bad_header = files_missing_fields(files)
     joined = lines.join(bad_header, "file_id", "left")
+    parsed = joined.select(
+        *S.FEED_COLUMNS, "file_id", "_bad_header",
+        *[c.alias("p_" + name) for c, name in zip(parsed_fields(), PARSED_COLUMNS)],
+    )
     failing = F.array(
-        *[F.when(~ok, F.lit(name)) for name, ok in checks],
+        *[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in field_verdicts()],
         F.when(F.col("_bad_header"), F.lit("header")),
     )
     bad_fields = F.filter(failing, lambda x: x.isNotNull())
-    return joined.select(
+    return parsed.select(
         *S.FEED_COLUMNS,
         "file_id",
-        F.struct(*parsed_fields()).alias("parsed"),
+        F.struct(*[F.col("p_" + n).alias(n) for n in PARSED_COLUMNS]).alias("parsed"),
         bad_fields.alias("bad_fields"),
-    ).withColumn("is_valid", F.size("bad_fields") == 0)
+        (F.size(bad_fields) == 0).alias("is_valid"),
+    )
 
 
 def cast_feed_rows(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -328,3 +328,25 @@ SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "stage.quarantine": (QUARANTINE_SCHEMA, ["arrival_day"]),
     "kpi.daily_sales": (DAILY_KPIS_SCHEMA, ["date"]),
 }
+
+FEED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+    ]
+)
+
+HOLIDAY_LIST_SCHEMA = T.StructType(
+    [T.StructField("calendar", T.StringType()), T.StructField("holiday", T.StringType())]
+)
+
+RUN_REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("today", T.StringType()),
+        T.StructField("is_manual", T.IntegerType()),
+        T.StructField("scheduled_for", T.TimestampType()),
+    ]
+)

@@ -22,8 +22,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+SCHEMAS = {
+    "invoice_feed": S.RAW_FEED_SCHEMA,
+    "feed_files": S.FEED_FILES_SCHEMA,
+    "holiday_list": S.HOLIDAY_LIST_SCHEMA,
+    "run_requests": S.RUN_REQUESTS_SCHEMA,
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """Read a feed table with its declared schema (no inference pass)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
