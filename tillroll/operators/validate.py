@@ -9,6 +9,8 @@ never leaves the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +46,20 @@ def annotate_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         *S.FEED_COLUMNS, "file_id", "_bad_header",
         *[c.alias("p_" + name) for c, name in zip(parsed_fields(), PARSED_COLUMNS)],
     )
+    verdicts = [(name, F.coalesce(ok, F.lit(False))) for name, ok in field_verdicts()]
+    header_ok = F.col("_bad_header").isNull()
     failing = F.array(
-        *[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in field_verdicts()],
-        F.when(F.col("_bad_header"), F.lit("header")),
+        *[F.when(~ok, F.lit(name)) for name, ok in verdicts],
+        F.when(~header_ok, F.lit("header")),
     )
-    bad_fields = F.filter(failing, lambda x: x.isNotNull())
+    # A plain conjunction, so plans that only need the verdict stay in generated code.
+    is_valid = reduce(lambda a, b: a & b, [ok for _, ok in verdicts], header_ok)
     return parsed.select(
         *S.FEED_COLUMNS,
         "file_id",
         F.struct(*[F.col("p_" + n).alias(n) for n in PARSED_COLUMNS]).alias("parsed"),
-        bad_fields.alias("bad_fields"),
-        (F.size(bad_fields) == 0).alias("is_valid"),
+        F.filter(failing, lambda x: x.isNotNull()).alias("bad_fields"),
+        is_valid.alias("is_valid"),
     )
 
 
