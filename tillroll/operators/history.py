@@ -45,8 +45,8 @@ def scd2_merge(history: DataFrame, observations: DataFrame) -> DataFrame:
         "branch_name", "date", F.col("p.city").alias("city")
     )
     w = Window.partitionBy("branch_name").orderBy("date")
-    changes = per_day.withColumn("_prev", F.lag("city").over(w)).where(
-        F.col("_prev").isNull() | ~F.col("city").eqNullSafe(F.col("_prev"))
+    changes = per_day.withColumn("_prev", F.lag("city").over(w)).withColumn("_i", F.row_number().over(w)).where(
+        (F.col("_i") == 1) | ~F.col("city").eqNullSafe(F.col("_prev"))
     )
     versions = changes.select(
         "branch_name",
@@ -77,6 +77,21 @@ def version_on_date(sales: DataFrame, history: DataFrame, key: str = "branch") -
     a branch has few versions, and a hot branch's sales are split by
     adaptive skew handling.
     """
-    h = history.select("branch_id", F.col("branch_name").alias("_b"), "start_ts", "end_ts")
-    cond = sales[key].eqNullSafe(h["_b"]) & (sales["date"] >= h["start_ts"]) & (sales["date"] < h["end_ts"])
-    return sales.join(h, cond, "left").drop("_b", "start_ts", "end_ts")
+    h = history.select("branch_id", F.col("branch_name").alias("_b"), "start_ts", "end_ts", F.col("version").alias("_v"))
+    # A sale before the branch's first version belongs to that first version.
+    valid = ((sales["date"] >= h["start_ts"]) | (h["_v"] == 1)) & (sales["date"] < h["end_ts"])
+    cond = sales[key].eqNullSafe(h["_b"]) & valid
+    return sales.join(h, cond, "left").drop("_b", "start_ts", "end_ts", "_v")
+
+
+def cityless_branches(sales: DataFrame, history: DataFrame, key: str = "branch") -> DataFrame:
+    """(branch_name, date, NULL city) for branches with no version and no city in ``sales``.
+
+    Such a branch gets one version with an unknown city, so its sales still link.
+    """
+    seen = sales.groupBy(F.col(key).alias("branch_name")).agg(
+        F.min("date").alias("date"), F.count("city").alias("_n")
+    )
+    known = history.select("branch_name")
+    fresh = seen.where("_n = 0").join(known, seen["branch_name"].eqNullSafe(known["branch_name"]), "left_anti")
+    return fresh.select("branch_name", "date", F.lit(None).cast("string").alias("city"))

@@ -28,10 +28,12 @@ from tillroll.functions.calendar import calendar_id, local_business_date
 from tillroll.operators import normalized as N
 from tillroll.operators.admit import admitted_sales, quarantine
 from tillroll.operators.checks import check_primary_key, raise_on_violations
+from tillroll.operators.history import cityless_branches, daily_city, scd2_merge, version_on_date
 from tillroll.operators.keys import new_members
 from tillroll.operators.star import calendar_members, holiday_flags
 from tillroll.operators.validate import annotate_lines
 from tillroll.sources.feed import Feed
+from tillroll.session import checkpoint_root
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -79,10 +81,20 @@ class DaySet:
 
 @dataclass
 class Loader:
+    """Loads business days into a warehouse.
+
+    With ``branch_history`` on, a branch is one member keyed by its code whose
+    city is tracked as type-2 history: a move closes the current version and
+    opens the next one, and each sale links to the version valid on its date.
+    Days are then expected to be loaded in date order. Without it, as by
+    default, each (branch, city) pair is its own member.
+    """
+
     spark: SparkSession
     feed: Feed
     warehouse: Warehouse
     holiday_calendar: str = "base"
+    branch_history: bool = False
 
     # ---- stage -----------------------------------------------------------
     def load_stage(self, days: DaySet) -> None:
@@ -112,16 +124,37 @@ class Loader:
         try:
             wh.append("nds.dict_gross_margin_perc", N.new_margin_rows(stage, wh.read("nds.dict_gross_margin_perc")))
             for entity in N.ENTITIES:
+                if self.branch_history and entity.name == "branch":
+                    self._merge_branch_history(stage)
+                    continue
                 wh.append(entity.table, N.new_entity_rows(stage, wh.read(entity.table), entity))
             # Re-read the lookups: the frames above are plans over tables that have since grown.
             dictionary = wh.read("nds.dict_gross_margin_perc")
             wh.replace_days("nds.invoices", N.invoices_of(stage, dictionary), days.days)
             for entity in N.ENTITIES:
-                links = N.links_of(stage, wh.read(entity.table), entity)
+                if self.branch_history and entity.name == "branch":
+                    links = version_on_date(stage, wh.read(entity.table)).select("invoice_id", "branch_id", "date")
+                else:
+                    links = N.links_of(stage, wh.read(entity.table), entity)
                 wh.replace_days(entity.link_table, links, days.days)
         finally:
             stage.unpersist()
 
+    def _merge_branch_history(self, stage: DataFrame) -> None:
+        """Merge the batch's daily branch cities into the stored type-2 history.
+
+        The merged history replaces the table; it is checkpointed first
+        because it is computed from the table it replaces.
+        """
+        wh = self.warehouse
+        stored = wh.read("nds.branches")
+        observations = daily_city(stage).unionByName(cityless_branches(stage, stored))
+        merged = scd2_merge(stored, observations).checkpoint()
+        schema = wh.schema("nds.branches")
+        merged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
+            wh.path("nds.branches")
+        )
+
     # ---- star ------------------------------------------------------------
     def wide_rows(self, days: DaySet) -> DataFrame:
         wh = self.warehouse
@@ -162,6 +195,7 @@ class Loader:
     # ---- jobs ------------------------------------------------------------
     def load(self, days: DaySet) -> None:
         """Stage, normalized store and star for the days, in that order."""
+        checkpoint_root(self.spark)
         self.load_stage(days)
         self.load_nds(days)
         self.load_dds(days)
