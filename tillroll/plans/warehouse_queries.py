@@ -273,3 +273,21 @@ REPLAY_SCHEDULED_RUNS_SQL = ADMITTED_SALES_SQL + """, run_day AS (
     ELSE CAST(timezone('UTC', scheduled_for) + INTERVAL 3 HOUR AS DATE) - 1 END AS d
   FROM run_requests)
 """ + _REPORT_SELECT + " WHERE date IN (SELECT d FROM run_day WHERE d IS NOT NULL)"
+
+
+def branch_version_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill with type-2 branch history and show each sale's branch version.
+
+    Every stored sale with the branch version its link resolves to: the
+    version's id, number, city and validity. A branch that moved shows its
+    sales split between versions by date.
+    """
+    wh = Warehouse(spark, work_folder(spark, "branch_version_links"))
+    wh.create()
+    loader = Loader(spark, Feed(spark, folder), wh, branch_history=True)
+    loader.load_range(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    links = wh.read("nds.invoice_branches")
+    versions = wh.read("nds.branches").select("branch_id", "branch_name", "version", "city", "start_ts", "end_ts")
+    return links.join(versions, "branch_id", "left").select(
+        "invoice_id", "date", "branch_id", "branch_name", "version", "city", "start_ts", "end_ts"
+    )
