@@ -100,10 +100,14 @@ class Loader:
     def load_stage(self, days: DaySet) -> None:
         """Admit the feed, replace the days' stage partitions, refresh the quarantine."""
         self.warehouse.create()
-        annotated = annotate_lines(self.feed.lines, self.feed.files)
-        sales = admitted_sales(annotated).where(days.predicate())
-        self.warehouse.replace_days("stage.sales", sales, days.days)
-        self.write_quarantine(annotated)
+        # Parsed once: the stage and the quarantine (which reads it twice) share it.
+        annotated = annotate_lines(self.feed.lines, self.feed.files).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sales = admitted_sales(annotated).where(days.predicate())
+            self.warehouse.replace_days("stage.sales", sales, days.days)
+            self.write_quarantine(annotated)
+        finally:
+            annotated.unpersist()
 
     def write_quarantine(self, annotated: DataFrame) -> None:
         """Refused lines with reasons, partitioned by the UTC+3 day their file arrived."""

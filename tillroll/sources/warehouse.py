@@ -11,6 +11,7 @@ no rows for that day would leave the old rows in place.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -45,19 +46,24 @@ class Warehouse:
         return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
 
     def create(self, side_tables: bool = False) -> list[str]:
-        """Create every missing table empty, with its schema and partitioning."""
-        created = []
+        """Create every missing table empty, with its schema and partitioning.
+
+        The empty writes are independent small jobs, so they are submitted
+        concurrently from a few threads.
+        """
         tables = {**S.WAREHOUSE_TABLES, **(S.SIDE_TABLES if side_tables else {})}
-        for table, (schema, parts) in tables.items():
-            if self.exists(table):
-                continue
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("append")
+        missing = [t for t in tables if not self.exists(t)]
+
+        def write_empty(table: str) -> str:
+            schema, parts = tables[table]
+            writer = self.spark.createDataFrame([], schema).write.mode("append")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.parquet(self.path(table))
-            created.append(table)
-        return created
+            return table
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            return list(pool.map(write_empty, missing))
 
     def read(self, table: str) -> DataFrame:
         schema = self.schema(table)
