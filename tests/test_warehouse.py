@@ -109,3 +109,8 @@ def test_day_emptied_when_its_lines_are_withdrawn(spark, small, tmp_path):
         assert wh.read(table).where(F.col("date") == F.lit(W.EXAMPLE_DAY)).count() == 0, table
     assert wh.read("dds.fact_sales").count() == 0
     assert wh.read("dds.dim_branches").count() == dims_before
+
+
+@pytest.mark.parametrize("name", ["load_nds", "load_dds"])
+def test_first_day_load_ids_match_reference(spark, odd, name):
+    assert_same(getattr(W, name)(spark, odd), duck(odd), getattr(W, f"{name.upper()}_SQL"))

@@ -291,3 +291,34 @@ def branch_version_links(spark: SparkSession, folder: str) -> DataFrame:
     return links.join(versions, "branch_id", "left").select(
         "invoice_id", "date", "branch_id", "branch_name", "version", "city", "start_ts", "end_ts"
     )
+
+# Ids of a first load of one day follow the natural key, NULLs first.
+_DAY_MEMBERS_SQL = """, day AS (SELECT * FROM admitted WHERE date = DATE '2019-01-05'),
+br AS (SELECT branch, city, CAST(row_number() OVER (ORDER BY branch NULLS FIRST, city NULLS FIRST) AS INT) AS branch_id
+  FROM (SELECT DISTINCT branch, city FROM day) m),
+cu AS (SELECT customer_type, gender,
+    CAST(row_number() OVER (ORDER BY customer_type NULLS FIRST, gender NULLS FIRST) AS INT) AS customer_id
+  FROM (SELECT DISTINCT customer_type, gender FROM day) m),
+pa AS (SELECT payment, CAST(row_number() OVER (ORDER BY payment NULLS FIRST) AS INT) AS payment_id
+  FROM (SELECT DISTINCT payment FROM day) m),
+pr AS (SELECT product_line, CAST(row_number() OVER (ORDER BY product_line NULLS FIRST) AS INT) AS product_id
+  FROM (SELECT DISTINCT product_line FROM day) m),
+mg AS (SELECT gross_margin_perc,
+    CAST(row_number() OVER (ORDER BY gross_margin_perc NULLS FIRST) AS INT) AS gross_margin_perc_id
+  FROM (SELECT DISTINCT gross_margin_perc FROM day) m),
+linked AS (
+  SELECT d.*, br.branch_id, cu.customer_id, pa.payment_id, pr.product_id, mg.gross_margin_perc_id FROM day d
+  JOIN br ON d.branch IS NOT DISTINCT FROM br.branch AND d.city IS NOT DISTINCT FROM br.city
+  JOIN cu ON d.customer_type IS NOT DISTINCT FROM cu.customer_type AND d.gender IS NOT DISTINCT FROM cu.gender
+  JOIN pa ON d.payment IS NOT DISTINCT FROM pa.payment
+  JOIN pr ON d.product_line IS NOT DISTINCT FROM pr.product_line
+  JOIN mg ON d.gross_margin_perc IS NOT DISTINCT FROM mg.gross_margin_perc)
+"""
+LOAD_NDS_SQL = ADMITTED_SALES_SQL + _DAY_MEMBERS_SQL + """SELECT invoice_id, date, branch_id, branch AS branch_name,
+  city, customer_id, customer_type, gender, payment_id, payment AS payment_method, product_id, product_line,
+  gross_margin_perc_id, gross_margin_perc FROM linked"""
+LOAD_DDS_SQL = ADMITTED_SALES_SQL + _DAY_MEMBERS_SQL + """SELECT invoice_id, branch_id, customer_id, payment_id,
+  product_id, CAST(year(date) * 10000 + month(date) * 100 + dayofmonth(date) AS INT) AS calendar_id, date,
+  branch AS branch_name, city, customer_type, gender, payment AS payment_method, product_line, unit_price,
+  quantity, tax, total, time, cogs, gross_margin_perc, gross_income, rating,
+  date IN (SELECT holiday_date FROM holidays WHERE calendar = 'base') AS is_holiday FROM linked"""
