@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
-from tillroll.functions.calendar import calendar_id
 
 
 @dataclass(frozen=True)
@@ -112,15 +111,27 @@ class Warehouse:
         return int(day.strftime("%Y%m%d")) if part == "calendar_id" else day
 
     def _stored_keys(self, table: str, part: str) -> set:
-        return {r[0] for r in self.read(table).select(part).distinct().collect()}
+        """Partition values that have a folder, from one directory listing.
 
-    def stored_days(self, table: str) -> list[dt.date]:
-        """Days that currently hold rows in a per-day table."""
-        (part,) = self.partitions(table)
-        keys = self._stored_keys(table, part)
-        if part == "calendar_id":
-            return sorted(dt.datetime.strptime(str(k), "%Y%m%d").date() for k in keys)
-        return sorted(keys)
+        Listing the table's top folder costs one call per table instead of a
+        scan of every data file.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return set()
+        keys = set()
+        prefix = f"{part}="
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                value = jvm.java.net.URLDecoder.decode(name[len(prefix):], "UTF-8")
+                if value == "__HIVE_DEFAULT_PARTITION__":
+                    continue
+                keys.add(int(value) if part == "calendar_id" else dt.date.fromisoformat(value))
+        return keys
 
     def _empty_partition(self, table: str, part: str, key) -> None:
         schema = self.schema(table)
@@ -129,6 +140,3 @@ class Warehouse:
         value = key.isoformat() if isinstance(key, dt.date) else str(key)
         empty.write.mode("overwrite").parquet(f"{self.path(table)}/{part}={value}")
 
-
-def fact_partition(date_col: str = "date") -> F.Column:
-    return calendar_id(date_col)
