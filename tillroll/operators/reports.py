@@ -211,33 +211,32 @@ def sales_overview(star: DataFrame, filters: Filters) -> DataFrame:
     """The five figures per date plus one total row, from a single scan.
 
     ``rollup("date")`` yields the per-date rows and the grand total in one
-    aggregation; ``grouping_id`` tells them apart. A global aggregate over no
-    rows still gives one row, while a rollup over no rows gives none, so the
-    total row is guaranteed by a left join from a one-row frame.
+    aggregation; ``grouping_id`` tells them apart. A rollup over no rows
+    gives no total row, so the result is fully outer-joined with a one-row
+    frame holding the total row's key: the total row always exists, with
+    count 0 when nothing passes.
     """
     df = apply_filters(star, filters)
-    rolled = df.rollup("date").agg(*headline_measures(), F.grouping_id().alias("_g"))
-    rows = rolled.select(
-        (F.col("_g") == 1).alias("is_total"),
-        "date",
-        "sales_count",
-        "avg_ticket",
-        "revenue",
-        "cogs",
-        "profit",
+    rolled = df.rollup("date").agg(*headline_measures(), F.grouping_id().alias("_g")).select(
+        (F.col("_g") == 1).alias("is_total"), "date", "sales_count", "avg_ticket", "revenue", "cogs", "profit"
+    )
+    total_key = star.sparkSession.range(1).select(
+        F.lit(True).alias("_k_total"), F.lit(None).cast("date").alias("_k_date")
     )
-    spark = star.sparkSession
-    total_key = spark.range(1).select(F.lit(True).alias("is_total"))
-    total = total_key.join(rows.where("is_total"), "is_total", "left").select(
-        "is_total",
-        F.lit(None).cast("date").alias("date"),
+    joined = rolled.join(
+        total_key,
+        (rolled["is_total"] == total_key["_k_total"]) & rolled["date"].eqNullSafe(total_key["_k_date"]),
+        "full",
+    )
+    return joined.select(
+        F.coalesce("is_total", "_k_total").alias("is_total"),
+        "date",
         F.coalesce(F.col("sales_count"), F.lit(0)).cast("bigint").alias("sales_count"),
         "avg_ticket",
         "revenue",
         "cogs",
         "profit",
     )
-    return rows.where(~F.col("is_total")).unionByName(total)
 
 
 def sales_analysis(star: DataFrame, filters: Filters) -> DataFrame:

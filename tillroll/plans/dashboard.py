@@ -8,7 +8,7 @@ sales and apply the dashboard's saved filter state (the first quarter of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import label_values, sale_hour
@@ -166,10 +166,12 @@ def label_gender_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def holiday_calendar_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Holiday and ordinary-day sales under every configured holiday calendar.
 
-    Sales are pre-aggregated per date first. Holiday totals per calendar come
-    from an equi-join of those dates with each calendar's holidays; ordinary
-    days are the grand total (a scalar subquery) minus the holiday part. No
-    row is ever paired with every calendar.
+    Sales are aggregated per date once. Holiday totals per calendar come from
+    an equi-join of those dates with each calendar's holidays; the grand total
+    is one more group of the same aggregation, and ordinary days are the
+    grand total minus the holiday part, read with a window over the few
+    aggregated rows. No row is paired with every calendar and the sales are
+    read once.
     """
     sales = feed_sales(spark, folder)
     parts = ["n", "s_total", "n_total", "s_cogs", "n_cogs", "s_income", "n_income"]
@@ -182,29 +184,39 @@ def holiday_calendar_comparison(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("gross_income").alias("s_income"),
         F.count("gross_income").alias("n_income"),
     )
-    grand = per_date.agg(F.struct(*[F.sum(p).alias(p) for p in parts]).alias("g")).select("g").scalar()
     holidays = holiday_dates(Feed(spark, folder).holidays).withColumnRenamed("holiday_date", "date")
-    holiday_part = per_date.join(holidays, "date").groupBy("calendar").agg(
-        *[F.sum(p).alias(p) for p in parts]
+    on_holidays = per_date.join(holidays, "date").select("calendar", F.lit(False).alias("_all"), *parts)
+    all_days = per_date.select(F.lit(None).cast("string").alias("calendar"), F.lit(True).alias("_all"), *parts)
+    calendars = holidays.select("calendar").distinct().select(
+        "calendar", F.lit(False).alias("_all"), *[F.lit(0).cast("long").alias(p) for p in parts]
     )
-    calendars = holidays.select("calendar").distinct().join(holiday_part, "calendar", "left")
+    totals = on_holidays.unionByName(all_days).unionByName(calendars, allowMissingColumns=False).groupBy(
+        "calendar", "_all"
+    ).agg(*[F.sum(p).alias(p) for p in parts])
+    # One row per calendar plus the grand total: a tiny, bounded window.
+    everything = Window.partitionBy()
+    with_grand = totals.select(
+        "*", *[F.max(F.when(F.col("_all"), F.col(p))).over(everything).alias(f"g_{p}") for p in parts]
+    ).where(~F.col("_all"))
 
     def zero(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit(0))
 
-    ordinary = calendars.select(
-        "calendar",
-        F.lit(False).alias("is_holiday"),
-        *[(grand[p] - zero(p)).alias(p) for p in parts],
+    # Each calendar row yields its holiday row and its ordinary-day row.
+    both = F.array(
+        F.struct(F.lit(True).alias("is_holiday"), *[zero(p).cast("decimal(38,4)").alias(p) for p in parts]),
+        F.struct(
+            F.lit(False).alias("is_holiday"),
+            *[(zero(f"g_{p}") - zero(p)).cast("decimal(38,4)").alias(p) for p in parts],
+        ),
     )
-    holiday = calendars.select("calendar", F.lit(True).alias("is_holiday"), *[zero(p).alias(p) for p in parts])
+    rows = with_grand.select("calendar", F.explode(both).alias("r")).select("calendar", "r.*")
 
     def measure(s: str, n: str) -> F.Column:
         return F.when(F.col(n) > 0, F.col(s)).cast("decimal(28,4)")
 
     return (
-        holiday.unionByName(ordinary)
-        .where(F.col("n") > 0)
+        rows.where(F.col("n") > 0)
         .select(
             "calendar",
             "is_holiday",
