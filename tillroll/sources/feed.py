@@ -37,16 +37,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed:
-    """Lazy handles on the feed tables of one folder."""
+    """Lazy handles on the feed tables of one folder.
+
+    ``lines_path`` points the lines at another Parquet location (such as the
+    lines landed so far by a stream) while the manifest, holidays and runs
+    still come from ``folder``.
+    """
 
     spark: SparkSession
     folder: str
+    lines_path: str | None = None
 
     @property
     def lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "invoice_feed").select(
-            *S.FEED_COLUMNS, "file_id"
-        )
+        if self.lines_path:
+            raw = self.spark.read.schema(S.RAW_FEED_SCHEMA).parquet(self.lines_path)
+        else:
+            raw = read_table(self.spark, self.folder, "invoice_feed")
+        return raw.select(*S.FEED_COLUMNS, "file_id")
 
     @property
     def files(self) -> DataFrame:
