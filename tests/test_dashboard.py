@@ -35,6 +35,8 @@ QUERIES = [
     "single_city_by_branch",
     "label_gender_revenue",
     "holiday_calendar_comparison",
+    "top_branches_by_month",
+    "payment_mix_by_branch",
 ]
 
 

@@ -229,6 +229,35 @@ def holiday_calendar_comparison(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# How many branches the monthly ranking keeps.
+TOP_BRANCHES = 5
+
+
+def top_branches_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The five branches with the most revenue in each calendar month of the feed.
+
+    Ranked within each month over the aggregated (month, branch) rows; ties
+    go to the smaller branch name. The cut to five is the report itself.
+    """
+    star = feed_star(spark, folder, False)
+    per_branch = star.groupBy("year", "month", "branch_name").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("total").alias("revenue")
+    )
+    w = Window.partitionBy("year", "month").orderBy(
+        F.col("revenue").desc_nulls_last(), F.col("branch_name").asc_nulls_first()
+    )
+    return per_branch.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_BRANCHES)
+
+
+def payment_mix_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment method's share of a branch's revenue under the saved filters."""
+    report = R.revenue_by(feed_star(spark, folder, False), SAVED, ["branch_name", "payment_method"], with_count=True)
+    branch_total = F.sum("revenue").over(Window.partitionBy("branch_name"))
+    return report.withColumn(
+        "revenue_share", F.try_divide(F.col("revenue").cast("double"), branch_total.cast("double"))
+    )
+
+
 # Reference SQL (DuckDB) of the queries above, over the feed views; tests
 # compare each query with its SQL. All build on the admitted-sales prefix.
 def _ranked_sql(select: str, order: str, source: str, partition: str = "") -> str:
@@ -335,3 +364,14 @@ HOLIDAY_CALENDAR_COMPARISON_SQL = ADMITTED_SALES_SQL + f"""
 SELECT c.calendar, a.date IN (SELECT holiday_date FROM holidays h WHERE h.calendar = c.calendar) AS is_holiday,
   {HEADLINE_SQL.replace('total', 'a.total').replace('cogs)', 'a.cogs)').replace('gross_income', 'a.gross_income')}
 FROM admitted a, (SELECT DISTINCT calendar FROM holidays) c GROUP BY 1, 2"""
+TOP_BRANCHES_BY_MONTH_SQL = ADMITTED_SALES_SQL + """SELECT * FROM (
+  SELECT year, month, branch_name, sales_count, revenue,
+    CAST(row_number() OVER (PARTITION BY year, month ORDER BY revenue DESC NULLS LAST, branch_name ASC NULLS FIRST)
+      AS INT) AS rank
+  FROM (SELECT year, month, branch_name, count(*) AS sales_count, CAST(sum(total) AS DECIMAL(28,4)) AS revenue
+        FROM star GROUP BY 1, 2, 3) g) r
+WHERE rank <= 5"""
+PAYMENT_MIX_BY_BRANCH_SQL = ADMITTED_SALES_SQL + """SELECT branch_name, payment_method, sales_count, revenue,
+  CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER (PARTITION BY branch_name) AS DOUBLE), 0) AS revenue_share
+FROM (SELECT branch_name, payment_method, count(*) AS sales_count, CAST(sum(total) AS DECIMAL(28,4)) AS revenue
+      FROM saved GROUP BY 1, 2) g"""
