@@ -114,3 +114,17 @@ def test_day_emptied_when_its_lines_are_withdrawn(spark, small, tmp_path):
 @pytest.mark.parametrize("name", ["load_nds", "load_dds"])
 def test_first_day_load_ids_match_reference(spark, odd, name):
     assert_same(getattr(W, name)(spark, odd), duck(odd), getattr(W, f"{name.upper()}_SQL"))
+
+
+def test_quarantine_rewrites_only_changed_arrival_days(spark, small, tmp_path):
+    from tests.compare import duck as _duck
+    from tillroll.plans.feed_checks import QUARANTINE_FEED_ROWS_SQL
+
+    wh = Warehouse(spark, str(tmp_path / "q"))
+    loader = Loader(spark, Feed(spark, small), wh)
+    loader.load_day(W.EXAMPLE_DAY)
+    cols = [c for c in S.QUARANTINE_SCHEMA.fieldNames() if c != "arrival_day"]
+    assert_same(wh.read("stage.quarantine").select(*cols), _duck(small), QUARANTINE_FEED_ROWS_SQL)
+    files_before = sorted(wh.read("stage.quarantine").inputFiles())
+    loader.load_day(W.EXAMPLE_DAY)
+    assert sorted(wh.read("stage.quarantine").inputFiles()) == files_before

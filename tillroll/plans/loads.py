@@ -38,6 +38,27 @@ from tillroll.sources.warehouse import Warehouse
 
 
 
+def changed_partitions(fresh: DataFrame, stored: DataFrame, part: str, cols: list[str]) -> list:
+    """Partition values whose rows differ between two versions of a table.
+
+    Each partition is fingerprinted by its row count and the sum of its rows'
+    64-bit hashes (as a decimal, so the sum cannot overflow); only the
+    fingerprints, one row per partition, are compared and collected.
+    """
+    data = [c for c in cols if c != part]
+
+    def fingerprint(df: DataFrame, tag: str) -> DataFrame:
+        h = F.xxhash64(*[F.col(c) for c in data]).cast("decimal(20,0)")
+        return df.groupBy(F.col(part).alias(f"_p{tag}")).agg(
+            F.count(F.lit(1)).alias(f"_n{tag}"), F.sum(h).alias(f"_h{tag}")
+        )
+
+    a, b = fingerprint(fresh, "a"), fingerprint(stored, "b")
+    joined = a.join(b, a["_pa"].eqNullSafe(b["_pb"]), "full")
+    differ = ~(F.col("_na").eqNullSafe(F.col("_nb")) & F.col("_ha").eqNullSafe(F.col("_hb")))
+    return [r[0] for r in joined.where(differ).select(F.coalesce("_pa", "_pb")).collect()]
+
+
 def with_arrival_day(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Add the UTC+3 day each line's file arrived (NULL without a manifest row)."""
     arrivals = files.select("file_id", local_business_date("arrived_at").alias("arrival_day"))
@@ -99,7 +120,7 @@ class Loader:
     # ---- stage -----------------------------------------------------------
     def load_stage(self, days: DaySet) -> None:
         """Admit the feed, replace the days' stage partitions, refresh the quarantine."""
-        self.warehouse.create()
+        self.warehouse.create(side_tables=True)
         # Parsed once: the stage and the quarantine (which reads it twice) share it.
         annotated = annotate_lines(self.feed.lines, self.feed.files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -110,15 +131,25 @@ class Loader:
             annotated.unpersist()
 
     def write_quarantine(self, annotated: DataFrame) -> None:
-        """Refused lines with reasons, partitioned by the UTC+3 day their file arrived."""
-        q = with_arrival_day(quarantine(annotated), self.feed.files)
-        (
-            q.select(*S.QUARANTINE_SCHEMA.fieldNames())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_day")
-            .parquet(self.warehouse.path("stage.quarantine"))
-        )
+        """Refused lines with reasons, partitioned by the UTC+3 day their file arrived.
+
+        Only arrival days whose refused lines changed are rewritten: each
+        day's rows are fingerprinted (row count and sum of row hashes) and
+        compared with the stored day, so a daily load touches the new
+        arrival days and the days where a late conflict revoked a sale,
+        instead of the whole table.
+        """
+        wh = self.warehouse
+        cols = S.QUARANTINE_SCHEMA.fieldNames()
+        fresh = with_arrival_day(quarantine(annotated), self.feed.files).select(*cols)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changed = changed_partitions(fresh, wh.read("stage.quarantine"), "arrival_day", cols)
+            days = [d for d in changed if d is not None]
+            update = fresh.where(F.col("arrival_day").isin(days) | (F.col("arrival_day").isNull() & F.lit(None in changed)))
+            wh.replace_days("stage.quarantine", update, days)
+        finally:
+            fresh.unpersist()
 
     # ---- normalized store ------------------------------------------------
     def load_nds(self, days: DaySet) -> None:
