@@ -17,6 +17,7 @@ gives the same ids as loading the days one by one in date order.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -38,6 +39,18 @@ from tillroll.sources.warehouse import Warehouse
 
 
 
+def run_concurrently(tasks: list) -> None:
+    """Submit independent Spark jobs together and wait for all; the first error is raised.
+
+    Small writes to different tables then share the executors instead of
+    running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        for f in futures:
+            f.result()
+
+
 def changed_partitions(fresh: DataFrame, stored: DataFrame, part: str, cols: list[str]) -> list:
     """Partition values whose rows differ between two versions of a table.
 
@@ -157,24 +170,37 @@ class Loader:
         stage = days.with_rank(wh.read("stage.sales").where(days.predicate()))
         stage = stage.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            wh.append("nds.dict_gross_margin_perc", N.new_margin_rows(stage, wh.read("nds.dict_gross_margin_perc")))
+            lookups = [
+                lambda: wh.append(
+                    "nds.dict_gross_margin_perc", N.new_margin_rows(stage, wh.read("nds.dict_gross_margin_perc"))
+                )
+            ]
             for entity in N.ENTITIES:
                 if self.branch_history and entity.name == "branch":
-                    self._merge_branch_history(stage)
-                    continue
-                wh.append(entity.table, N.new_entity_rows(stage, wh.read(entity.table), entity))
+                    lookups.append(lambda: self._merge_branch_history(stage))
+                else:
+                    lookups.append(
+                        lambda e=entity: wh.append(e.table, N.new_entity_rows(stage, wh.read(e.table), e))
+                    )
+            run_concurrently(lookups)
             # Re-read the lookups: the frames above are plans over tables that have since grown.
-            dictionary = wh.read("nds.dict_gross_margin_perc")
-            wh.replace_days("nds.invoices", N.invoices_of(stage, dictionary), days.days)
+            day_tables = [
+                lambda: wh.replace_days(
+                    "nds.invoices", N.invoices_of(stage, wh.read("nds.dict_gross_margin_perc")), days.days
+                )
+            ]
             for entity in N.ENTITIES:
-                if self.branch_history and entity.name == "branch":
-                    links = version_on_date(stage, wh.read(entity.table)).select("invoice_id", "branch_id", "date")
-                else:
-                    links = N.links_of(stage, wh.read(entity.table), entity)
-                wh.replace_days(entity.link_table, links, days.days)
+                day_tables.append(lambda e=entity: wh.replace_days(e.link_table, self._links(stage, e), days.days))
+            run_concurrently(day_tables)
         finally:
             stage.unpersist()
 
+    def _links(self, stage: DataFrame, entity: N.Entity) -> DataFrame:
+        members = self.warehouse.read(entity.table)
+        if self.branch_history and entity.name == "branch":
+            return version_on_date(stage, members).select("invoice_id", "branch_id", "date")
+        return N.links_of(stage, members, entity)
+
     def _merge_branch_history(self, stage: DataFrame) -> None:
         """Merge the batch's daily branch cities into the stored type-2 history.
 
@@ -211,13 +237,17 @@ class Loader:
                             F.lit(None).cast("string").alias("key_value"), F.col("n").cast("bigint"))
                 )
             raise_on_violations(violations, "sales cannot be published")
-            for entity in N.ENTITIES:
+            def publish_members(entity: N.Entity) -> None:
                 cols = [entity.id_col, *entity.entity_cols]
                 members = wide.select(*cols).distinct()
                 wh.append(entity.dim_table, new_members(members, wh.read(entity.dim_table), cols))
-            holidays = holiday_flags(self.feed.holidays, self.holiday_calendar)
-            dates = new_members(wide.select("date").distinct(), wh.read("dds.dim_calendar"), ["date"])
-            wh.append("dds.dim_calendar", calendar_members(dates, holidays))
+
+            def publish_dates() -> None:
+                holidays = holiday_flags(self.feed.holidays, self.holiday_calendar)
+                dates = new_members(wide.select("date").distinct(), wh.read("dds.dim_calendar"), ["date"])
+                wh.append("dds.dim_calendar", calendar_members(dates, holidays))
+
+            run_concurrently([lambda e=e: publish_members(e) for e in N.ENTITIES] + [publish_dates])
             facts = wide.select(
                 "invoice_id", "branch_id", "customer_id", "payment_id", "product_id",
                 "unit_price", "quantity", "tax", "total", "time", "cogs", "gross_margin_perc",
