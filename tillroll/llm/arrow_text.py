@@ -6,6 +6,7 @@ over its UTF-8 buffer, so the cost per document does not include a Python loop.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -32,6 +33,14 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Split record batches to about ``most`` bytes, which bounds what a task's arrays take."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and its row bounds in them. A null is empty."""
     if len(column) == 0:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tillroll.llm.arrow_text import WHITE_SPACE, mixed, text_bytes
+from tillroll.llm.arrow_text import WHITE_SPACE, mixed, small_batches, text_bytes
 from tillroll.llm.storage import saved
 
 SHORTEST = 16
@@ -66,7 +66,7 @@ def digests(raw: bytes, start: int, ends: list[int]) -> list[int]:
 
 
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         data, rows = text_bytes(batch.column("text"))
         raw = data.tobytes()
         own = [np.unique(np.array(digests(raw, start, ends), np.uint64))
@@ -116,7 +116,7 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(known, F.col("doc_id").eqNullSafe(F.col("known_id")), "left").drop("known_id")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, rows = text_bytes(batch.column("text"))
             raw, out = data.tobytes(), []
             lists = [[set(np.array(x.values).view(np.uint64).tolist()) if x.is_valid else set() for x in batch.column(c)]

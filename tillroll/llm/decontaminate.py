@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tillroll.llm.arrow_text import PUNCTUATION_AND_SPACE, hashed_words, text_bytes
+from tillroll.llm.arrow_text import PUNCTUATION_AND_SPACE, hashed_words, small_batches, text_bytes
 from tillroll.llm.language_id import SuffixAutomaton
 
 WINDOW = 10
@@ -121,7 +121,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = BenchmarkAutomaton(shared.value, window)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text")
             found = hashed_words(texts, PUNCTUATION_AND_SPACE)
             origin = text_bytes(texts)[1]

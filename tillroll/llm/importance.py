@@ -8,15 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillroll.llm.arrow_text import PUNCTUATION_AND_SPACE, WHITE_SPACE, hashed_words
+from tillroll.llm.arrow_text import PUNCTUATION_AND_SPACE, WHITE_SPACE, hashed_words, small_batches
 from tillroll.llm.storage import checkpointed
 
 BITS = 20
 BLOCKS = 256
-SMOOTHING = 3.0
-TOLERATED = 1.0
+SMOOTHING = 1.0
+TOLERATED = 2.0
 SAMPLE_ROWS = 20_000
 NOT_A_MARK = ~PUNCTUATION_AND_SPACE | WHITE_SPACE
+REPEATS = 4
 AGAIN = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -24,11 +25,14 @@ def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams of a batch, and their rows.
 
     The n-grams are the words, the runs of punctuation, and for a word that repeats
-    the one before it a marker that is the same for all words.
+    the ``REPEATS`` before it a marker that is the same for all words.
     """
     words, marks = hashed_words(texts, PUNCTUATION_AND_SPACE), hashed_words(texts, NOT_A_MARK)
     word_rows, mark_rows = (np.repeat(np.arange(len(texts)), np.diff(w.rows)) for w in (words, marks))
-    again = 1 + np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (word_rows[1:] == word_rows[:-1]))
+    same = word_rows[REPEATS:] == word_rows[:-REPEATS]
+    for k in range(REPEATS):
+        same &= words.hashes[REPEATS:] == words.hashes[k:k - REPEATS]
+    again = REPEATS + np.flatnonzero(same)
     hashes = np.concatenate([words.hashes, marks.hashes, np.full(len(again), AGAIN)])
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64), np.concatenate([word_rows, mark_rows, word_rows[again]])
 
@@ -36,7 +40,7 @@ def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of a partition's texts, and of those in the target sample, as blocks of buckets."""
     raw, target = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
-    for batch in batches:
+    for batch in small_batches(batches):
         buckets, rows = hashed_grams(batch.column("text"))
         chosen = np.asarray(batch.column("target").fill_null(False).to_numpy(zero_copy_only=False), bool)
         raw += np.bincount(buckets, minlength=1 << BITS)
@@ -92,7 +96,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(ratios + np.float32(TOLERATED), 0))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             buckets, rows = hashed_grams(batch.column("text"))
             sums = np.bincount(rows, weights=shared.value[buckets], minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sums)], ["doc_id", "log_weight"])
@@ -127,7 +131,7 @@ def kth_largest(values: DataFrame, name: str, k: int, bins: int = 4096) -> float
     return low
 
 
-def select_quality(docs: DataFrame, labels: DataFrame, keep_good: float = 0.995, seed: int = 17,
+def select_quality(docs: DataFrame, labels: DataFrame, keep_good: float = 0.99, seed: int = 17,
                    sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Sample documents without replacement in proportion to their importance weight for clean text.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tillroll.llm.arrow_text import text_bytes
+from tillroll.llm.arrow_text import small_batches, text_bytes
 
 SAMPLE_ROWS = 200
 EXCERPT = 400
@@ -155,7 +155,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             column = batch.column("text").fill_null("")
             some = pc.match_substring_regex(column, r"\pL").to_numpy(zero_copy_only=False)
             best, score = np.zeros(len(column), int), np.zeros(len(column))

@@ -22,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tillroll.llm.arrow_text import mixed
+from tillroll.llm.arrow_text import mixed, small_batches
 from tillroll.llm.near_features import CHUNK_SYMBOLS, CHUNKS, SYMBOLS, shingle_sets, signatures
 from tillroll.llm.storage import checkpointed, saved, small_side
 
@@ -37,18 +37,16 @@ def features(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles, set_digest, signature, and sketch (the ``SKETCH`` smallest hashes of the set)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                sets, bounds = shingle_sets(part.column("text"))
-                rows = iter(signatures(sets, bounds))
-                short = (sets >> np.uint64(32)).astype(np.uint32)
-                out = [(xxhash.xxh3_128_digest(sets[a:b].tobytes()), next(rows).tobytes(),
-                        short[a:min(b, a + SKETCH)].tobytes()) if b > a else (None, None, None)
-                       for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(bounds)), *(pa.array(c, pa.binary()) for c in zip(*out))],
-                    ["doc_id", "n_shingles", "set_digest", "signature", "sketch"])
+        for batch in small_batches(batches):
+            sets, bounds = shingle_sets(batch.column("text"))
+            rows = iter(signatures(sets, bounds))
+            short = (sets >> np.uint64(32)).astype(np.uint32)
+            out = [(xxhash.xxh3_128_digest(sets[a:b].tobytes()), next(rows).tobytes(),
+                    short[a:min(b, a + SKETCH)].tobytes()) if b > a else (None, None, None)
+                   for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(bounds)), *(pa.array(c, pa.binary()) for c in zip(*out))],
+                ["doc_id", "n_shingles", "set_digest", "signature", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -106,13 +104,12 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
         small_side(ids).alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi").select("text")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                sets, bounds = shingle_sets(batch.column("text").slice(at, 1000))
-                digests = [xxhash.xxh3_128_digest(sets[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(digests, pa.binary()), pa.ListArray.from_arrays(bounds.astype(np.int32), sets.view(np.int64))],
-                    ["set_digest", "shingles"])
+        for batch in small_batches(batches):
+            sets, bounds = shingle_sets(batch.column("text"))
+            digests = [xxhash.xxh3_128_digest(sets[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests, pa.binary()), pa.ListArray.from_arrays(bounds.astype(np.int32), sets.view(np.int64))],
+                ["set_digest", "shingles"])
 
     sets = saved(own.mapInArrow(shingles, "set_digest binary, shingles array<long>")
                  .join(needed.select("set_digest", "node"), "set_digest")
