@@ -33,7 +33,7 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Split record batches to about ``most`` bytes, which bounds what a task's arrays take."""
     for batch in batches:
         rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))

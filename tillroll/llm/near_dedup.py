@@ -29,7 +29,7 @@ from tillroll.llm.storage import checkpointed, saved, small_side
 PERCENT = 75
 FARTHEST = SYMBOLS // 2
 SKETCH = 192
-SKETCH_ERROR = 0.16
+SKETCH_ERROR = 0.14  # four and a half standard deviations of a partial sketch's estimate
 BLOCK_ROWS = 1000
 
 
@@ -120,12 +120,13 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def sketched_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Similarity of two sets estimated from their smallest hashes; exact if these are the whole sets."""
-    union = np.union1d(a, b)
+def may_be_similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets, given by their smallest hashes, can be similar enough. Sketches of small sets are complete."""
+    union, error = np.union1d(a, b), 0.01
     if max(len(a), len(b)) == SKETCH:
-        union = union[:SKETCH]
-    return len(np.intersect1d(np.intersect1d(a, b, True), union, True)) / len(union)
+        union, error = union[:SKETCH], SKETCH_ERROR
+    common = len(np.intersect1d(np.intersect1d(a, b), union))
+    return common >= (PERCENT / 100 - error) * len(union)
 
 
 def pairs_across(group: pd.DataFrame) -> pd.DataFrame:
@@ -146,7 +147,7 @@ def pairs_across(group: pd.DataFrame) -> pd.DataFrame:
                 first = bucket_keys(symbols[i:i + 1])[0][shared.argmax(axis=1)].view(np.int64)
                 own = np.frombuffer(sketches[i], np.uint32)
                 found += [(min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in near[first == key]
-                          if sketched_similarity(own, np.frombuffer(sketches[j], np.uint32)) >= PERCENT / 100 - SKETCH_ERROR]
+                          if may_be_similar(own, np.frombuffer(sketches[j], np.uint32))]
     return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
 
 
