@@ -22,9 +22,9 @@ def test_matches_brute_force(spark, small):
     for i in range(1, 8):
         day = last + pd.Timedelta(days=i)
         wd = day.weekday() + 1
-        for (branch, w), v in base.items():
-            if w == wd:
-                expected[(branch, day.date())] = v
+        averages = {branch: v for (branch, w), v in base.items() if w == wd}
+        for branch in daily["branch_name"].unique():
+            expected[(branch, day.date())] = averages.get(branch, 0.0)
     assert len(got) == len(expected)
     for row in got.itertuples():
         want = expected[(row.branch_name, row.forecast_date)]

@@ -36,3 +36,11 @@ def test_new_members_are_null_safe_and_ids_follow_stored_ones(spark):
     keyed = assign_keys(fresh, existing, "customer_id", ["customer_type", "gender"])
     got = sorted((r.customer_id, r.customer_type, r.gender) for r in keyed.collect())
     assert got == [(3, "Normal", None), (4, None, "Female")]
+
+
+def test_ids_stay_unique_over_many_rows(spark):
+    n = 1_200_000
+    df = spark.range(n).select(F.xxhash64("id").alias("key"))
+    ids = number_rows(df, [F.col("key")], "number").agg(
+        F.count_distinct("number"), F.min("number"), F.max("number")).first()
+    assert tuple(ids) == (n, 1, n)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillroll import schemas as S
 
 # month/day/year with one- or two-digit month and day and a four-digit year.
-SALE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+SALE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # H:mm or H:mm:ss with a one- or two-digit hour.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 def decimal_pattern(scale: int) -> str:
     """An optionally signed decimal with at most ``scale`` fraction digits."""
-    return rf"^[+-]?[0-9]+([.][0-9]{{1,{scale}}})?$"
+    return rf"^[+-]?[0-9]+([.][0-9]{{1,{scale}}})?\z"
 
 
 def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:

@@ -187,7 +187,7 @@ def holiday_calendar_comparison(spark: SparkSession, folder: str) -> DataFrame:
     holidays = holiday_dates(Feed(spark, folder).holidays).withColumnRenamed("holiday_date", "date")
     on_holidays = per_date.join(holidays, "date").select("calendar", F.lit(False).alias("_all"), *parts)
     all_days = per_date.select(F.lit(None).cast("string").alias("calendar"), F.lit(True).alias("_all"), *parts)
-    calendars = holidays.select("calendar").distinct().select(
+    calendars = Feed(spark, folder).holidays.select("calendar").distinct().select(
         "calendar", F.lit(False).alias("_all"), *[F.lit(0).cast("long").alias(p) for p in parts]
     )
     totals = on_holidays.unionByName(all_days).unionByName(calendars, allowMissingColumns=False).groupBy(

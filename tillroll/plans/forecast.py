@@ -3,12 +3,12 @@
 For each of the seven days after the last sale date, a branch's forecast is
 its average revenue on the same weekday over the last four weeks (days
 without sales count as zero), scaled by the branch's holiday uplift when the
-forecast day is a configured holiday. The uplift is the ratio of the branch's
+forecast day falls on the month and day of a configured holiday. Every branch
+gets all seven days. The uplift is the ratio of the branch's
 mean revenue per selling day on holidays to that on ordinary days.
 
-Everything is aggregated per branch and day first; the forecast days (seven,
-derived from the data) meet the weekday averages through an equi-join on the
-weekday, never through a cross product.
+Everything is aggregated per branch and day first; each branch then lists its
+seven forecast days, which meet the weekday averages through an equi-join.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import iso_weekday
-from tillroll.operators.star import holiday_flags, with_holiday_flag
+from tillroll.operators.star import holiday_flags
 from tillroll.plans.sales import feed_star
 from tillroll.sources.feed import Feed
 
@@ -41,11 +41,16 @@ def revenue_forecast(star: DataFrame, holidays: DataFrame, horizon: int = HORIZO
         F.avg(F.when(F.col("is_holiday"), F.col("revenue"))).alias("h"),
         F.avg(F.when(~F.col("is_holiday"), F.col("revenue"))).alias("o"),
     ).select("branch_name", F.coalesce(F.try_divide(F.col("h"), F.col("o")), F.lit(1.0)).alias("holiday_uplift"))
-    days = daily.agg(F.max("date").alias("d")).select(
-        F.explode(F.sequence(F.date_add("d", 1), F.date_add("d", horizon))).alias("date")
-    )
-    days = with_holiday_flag(days.select("date", iso_weekday("date").alias("week_day")), holidays)
-    joined = days.join(by_weekday, "week_day").join(uplift, "branch_name", "left")
+    days = uplift.withColumn("last", last).select(
+        "branch_name", "holiday_uplift", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("date"))
+    yearly = holidays.select(F.date_format("date", "MM-dd").alias("_yearly"), F.lit(True).alias("is_holiday")).distinct()
+    days = days.join(yearly, F.date_format("date", "MM-dd") == F.col("_yearly"), "left").select(
+        "branch_name", "holiday_uplift", "date", iso_weekday("date").alias("week_day"),
+        F.coalesce("is_holiday", F.lit(False)).alias("is_holiday"))
+    averages = by_weekday.select(F.col("branch_name").alias("_branch"), F.col("week_day").alias("_day"), "base")
+    joined = days.join(
+        averages, days["branch_name"].eqNullSafe(averages["_branch"]) & (days["week_day"] == averages["_day"]), "left"
+    ).withColumn("base", F.coalesce("base", F.lit(0).cast("decimal(28,4)")))
     factor = F.when(F.col("is_holiday"), F.col("holiday_uplift")).otherwise(F.lit(1.0))
     return joined.select(
         "branch_name",

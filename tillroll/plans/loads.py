@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas as S
 from tillroll.functions.calendar import calendar_id, local_business_date
 from tillroll.operators import normalized as N
-from tillroll.operators.admit import admitted_sales, quarantine
+from tillroll.operators.admit import admitted_sales, conflicting_invoices, quarantine
 from tillroll.operators.checks import check_primary_key, raise_on_violations
 from tillroll.operators.history import cityless_branches, daily_city, scd2_merge, version_on_date
 from tillroll.operators.keys import new_members
@@ -61,7 +61,8 @@ def changed_partitions(fresh: DataFrame, stored: DataFrame, part: str, cols: lis
     data = [c for c in cols if c != part]
 
     def fingerprint(df: DataFrame, tag: str) -> DataFrame:
-        h = F.xxhash64(*[F.col(c) for c in data]).cast("decimal(20,0)")
+        # The hash skips NULLs, so where they stand is hashed too.
+        h = F.xxhash64(*[F.col(c) for c in data], *[F.col(c).isNull() for c in data]).cast("decimal(20,0)")
         return df.groupBy(F.col(part).alias(f"_p{tag}")).agg(
             F.count(F.lit(1)).alias(f"_n{tag}"), F.sum(h).alias(f"_h{tag}")
         )
@@ -131,15 +132,25 @@ class Loader:
     branch_history: bool = False
 
     # ---- stage -----------------------------------------------------------
-    def load_stage(self, days: DaySet) -> None:
-        """Admit the feed, replace the days' stage partitions, refresh the quarantine."""
+    def load_stage(self, days: DaySet) -> DaySet:
+        """Admit the feed, replace the days' stage partitions, refresh the quarantine.
+
+        An invoice of an earlier day may have turned into a conflict since that
+        day was loaded. Such days are replaced too; returns all days replaced,
+        which the later layers must load.
+        """
         self.warehouse.create(side_tables=True)
         # Parsed once: the stage and the quarantine (which reads it twice) share it.
         annotated = annotate_lines(self.feed.lines, self.feed.files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            stored = self.warehouse.read("stage.sales").where(~days.predicate())
+            revoked = stored.join(conflicting_invoices(annotated), "invoice_id", "left_semi").select("date").distinct().collect()
+            if revoked:
+                days = DaySet(days.days + sorted(r["date"] for r in revoked), days.ranks)
             sales = admitted_sales(annotated).where(days.predicate())
             self.warehouse.replace_days("stage.sales", sales, days.days)
             self.write_quarantine(annotated)
+            return days
         finally:
             annotated.unpersist()
 
@@ -160,7 +171,7 @@ class Loader:
             changed = changed_partitions(fresh, wh.read("stage.quarantine"), "arrival_day", cols)
             days = [d for d in changed if d is not None]
             update = fresh.where(F.col("arrival_day").isin(days) | (F.col("arrival_day").isNull() & F.lit(None in changed)))
-            wh.replace_days("stage.quarantine", update, days)
+            wh.replace_days("stage.quarantine", update, changed)
         finally:
             fresh.unpersist()
 
@@ -261,7 +272,7 @@ class Loader:
     def load(self, days: DaySet) -> None:
         """Stage, normalized store and star for the days, in that order."""
         checkpoint_root(self.spark)
-        self.load_stage(days)
+        days = self.load_stage(days)
         self.load_nds(days)
         self.load_dds(days)
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas as S
 
+# The folder value Spark gives rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -77,7 +80,7 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
-    def replace_days(self, table: str, df: DataFrame, days: list[dt.date]) -> None:
+    def replace_days(self, table: str, df: DataFrame, days: list[dt.date | None]) -> None:
         """Make the table's rows for ``days`` exactly the rows of ``df``.
 
         Days present in ``df`` are rewritten by a dynamic partition overwrite;
@@ -103,11 +106,13 @@ class Warehouse:
             out.unpersist()
         wanted = {self._key(part, d) for d in days}
         stale = (wanted & self._stored_keys(table, part)) - written
-        for key in sorted(stale):
+        for key in sorted(stale, key=str):
             self._empty_partition(table, part, key)
 
     @staticmethod
-    def _key(part: str, day: dt.date):
+    def _key(part: str, day: dt.date | None):
+        if day is None:
+            return None
         return int(day.strftime("%Y%m%d")) if part == "calendar_id" else day
 
     def _stored_keys(self, table: str, part: str) -> set:
@@ -128,7 +133,8 @@ class Warehouse:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(prefix):
                 value = jvm.java.net.URLDecoder.decode(name[len(prefix):], "UTF-8")
-                if value == "__HIVE_DEFAULT_PARTITION__":
+                if value == NULL_PARTITION:
+                    keys.add(None)
                     continue
                 keys.add(int(value) if part == "calendar_id" else dt.date.fromisoformat(value))
         return keys
@@ -137,6 +143,6 @@ class Warehouse:
         schema = self.schema(table)
         cols = [f for f in schema.fields if f.name != part]
         empty = self.spark.createDataFrame([], S.T.StructType(cols))
-        value = key.isoformat() if isinstance(key, dt.date) else str(key)
+        value = NULL_PARTITION if key is None else key.isoformat() if isinstance(key, dt.date) else str(key)
         empty.write.mode("overwrite").parquet(f"{self.path(table)}/{part}={value}")
 
