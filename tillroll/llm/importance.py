@@ -98,7 +98,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             buckets, rows = hashed_grams(batch.column("text"))
-            sums = np.bincount(rows, weights=shared.value[buckets], minlength=batch.num_rows)
+            sums = np.bincount(rows, weights=shared.value[buckets], minlength=batch.num_rows).astype(float)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sums)], ["doc_id", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
