@@ -15,6 +15,7 @@ MOST_SOURCES = 100_000
 ROUNDING_ROWS = 20_000
 NEWTON_STEPS = 60
 CLOSE = 1e-9
+MOVES = 8
 
 
 def capped_targets(sizes: Mapping[object, float], weights: Mapping[object, float], cap: float) -> dict[object, float]:
@@ -71,8 +72,8 @@ def balanced_rates(rows: DataFrame, margins: Mapping[str, Mapping[object, float]
 def whole_copies(sizes: Sequence[int], rates: Sequence[float], cap: int) -> list[int]:
     """Round rates to whole copies, carrying what each rounding adds or lacks to the next document.
 
-    With sizes in falling order the error left over is at most half the last document that could take it. One
-    copy is then moved between the two documents whose difference in size makes up for most of that error.
+    With sizes in falling order the error left over is at most half the last document that could take it. Up
+    to ``MOVES`` copies then move between two documents whose difference in size makes up for most of that error.
     """
     carried, copies = 0.0, []
     for size, rate in zip(sizes, rates):
@@ -80,16 +81,21 @@ def whole_copies(sizes: Sequence[int], rates: Sequence[float], cap: int) -> list
         n = min(cap, max(0, round(wanted / size))) if size else int(round(rate))
         copies.append(n)
         carried = wanted - n * size
-    more = [i for i, n in enumerate(copies) if n < cap and sizes[i]]
-    fewer = [i for i, n in enumerate(copies) if n > 0 and sizes[i]]
-    if carried and more and fewer:
-        falling, given = np.array(sizes)[more], np.array(sizes)[fewer][::-1]
-        at = np.searchsorted(given, falling - carried).clip(0, len(given) - 1)
-        left = np.abs(falling - given[at] - carried)
-        best = int(left.argmin())
-        if left[best] < abs(carried):
-            copies[more[best]] += 1
-            copies[fewer[::-1][at[best]]] -= 1
+    for _ in range(MOVES):
+        more = [i for i, n in enumerate(copies) if n < cap and sizes[i]]
+        fewer = [i for i, n in enumerate(copies) if n > 0 and sizes[i]][::-1]
+        if not carried or not more or not fewer:
+            break
+        gained, lost = np.array(sizes)[more], np.array(sizes)[fewer]
+        above = np.searchsorted(lost, gained - carried)
+        near = np.stack([above, above - 1]).clip(0, len(lost) - 1)
+        left = carried - (gained - lost[near])
+        side, best = np.unravel_index(np.abs(left).argmin(), left.shape)
+        if abs(left[side, best]) >= abs(carried):
+            break
+        copies[more[best]] += 1
+        copies[fewer[near[side, best]]] -= 1
+        carried = float(left[side, best])
     return copies
 
 
