@@ -23,7 +23,7 @@ def test_history_load_links_each_sale_to_its_version(spark, small, tmp_path):
     history = wh.read("nds.branches")
     sales = feed_sales(spark, small).where(F.col("date").between(lo, hi))
     empty = spark.createDataFrame([], S.WAREHOUSE_TABLES["nds.branches"][0]).select(*HISTORY_COLUMNS)
-    direct = scd2_merge(empty, daily_city(sales).unionByName(cityless_branches(sales, empty)))
+    direct = scd2_merge(empty, daily_city(sales).unionByName(cityless_branches(sales)))
     cols = ["branch_name", "version", "city", "start_ts", "end_ts", "is_current"]
     assert sorted(map(tuple, history.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
     assert history.groupBy("branch_name").agg(F.sum(F.col("is_current").cast("int")).alias("c")).where("c != 1").count() == 0

@@ -37,6 +37,7 @@ QUERIES = [
     "holiday_calendar_comparison",
     "top_branches_by_month",
     "payment_mix_by_branch",
+    "conform_members",
 ]
 
 

@@ -13,7 +13,7 @@ shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
@@ -21,27 +21,39 @@ from tillroll import schemas as S
 _VALUE_COLUMNS = [c for c in S.STAGE_COLUMNS if c != "invoice_id"]
 
 
-def invoice_versions(annotated: DataFrame) -> DataFrame:
-    """Per invoice id over valid lines: smallest and largest parsed tuple."""
-    valid = annotated.where("is_valid").select(
-        "invoice_id", F.struct(*[F.col(f"parsed.{c}") for c in _VALUE_COLUMNS]).alias("v")
-    )
-    return valid.groupBy("invoice_id").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-
+def admitted_sales(annotated: DataFrame, within: Column | None = None) -> DataFrame:
+    """The admitted sales in stage columns, one row per invoice.
 
-def admitted_sales(annotated: DataFrame) -> DataFrame:
-    """The admitted sales in stage columns, one row per invoice."""
-    versions = invoice_versions(annotated)
-    return versions.where(F.col("lo").eqNullSafe(F.col("hi"))).select(
+    ``within``, a predicate on ``parsed.date``, admits the sales of some dates only. Lines
+    of other dates then pass the shuffle without their values: that they exist is enough
+    to tell a conflict, as the dates differ.
+    """
+    here = F.lit(True) if within is None else within
+    version = F.when(here, F.struct(*[F.col(f"parsed.{c}") for c in _VALUE_COLUMNS]))
+    invoices = annotated.where("is_valid").select("invoice_id", version.alias("v"), (~here).alias("elsewhere")).groupBy(
+        "invoice_id").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.bool_or("elsewhere").alias("elsewhere"))
+    return invoices.where(F.col("lo").isNotNull() & ~F.col("elsewhere") & F.col("lo").eqNullSafe(F.col("hi"))).select(
         "invoice_id", *[F.col(f"lo.{c}").alias(c) for c in _VALUE_COLUMNS]
     )
 
 
+def version_hashes() -> list[Column]:
+    """``v1`` and ``v2``: 128 bits that tell the parsed values of one line from another's.
+
+    Fixed-width values keep aggregations hashed and their shuffle narrow. The hash skips
+    NULLs, so where they stand is hashed too.
+    """
+    values = [F.col(f"parsed.{c}") for c in _VALUE_COLUMNS]
+    values += [v.isNull() for v in values]
+    return [F.xxhash64(*values).alias("v1"), F.xxhash64(F.lit("second"), *values).alias("v2")]
+
+
 def conflicting_invoices(annotated: DataFrame) -> DataFrame:
     """invoice_id of every invoice whose valid lines differ."""
-    versions = invoice_versions(annotated)
-    return versions.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(
-        "invoice_id", F.lit(True).alias("_conflict")
+    bounds = [f(c).alias(f"{name}_{c}") for c in ("v1", "v2") for name, f in (("least", F.min), ("most", F.max))]
+    return (
+        annotated.where("is_valid").select("invoice_id", *version_hashes()).groupBy("invoice_id").agg(*bounds)
+        .where("least_v1 != most_v1 OR least_v2 != most_v2").select("invoice_id", F.lit(True).alias("_conflict"))
     )
 
 
@@ -64,24 +76,22 @@ def quarantine(annotated: DataFrame) -> DataFrame:
 def primary_key_repeats(annotated: DataFrame) -> DataFrame:
     """Invoice ids on two or more valid lines, telling repeats from conflicts.
 
-    Exact repeats are first collapsed per (invoice, parsed tuple, file) on the
-    map side; the distinct counts then run over that much smaller set.
+    Lines are first counted per invoice, version and file; the distinct counts then run
+    only over invoices with several lines.
     """
-    valid = annotated.where("is_valid").select(
-        "invoice_id",
-        "file_id",
-        F.struct(*[F.col(f"parsed.{c}") for c in _VALUE_COLUMNS]).alias("v"),
-    )
-    per_version_file = valid.groupBy("invoice_id", "v", "file_id").agg(F.count("*").alias("n"))
+    keys = ["invoice_id", "v1", "v2", "date", "file_id"]
+    counted = annotated.where("is_valid").select(
+        "invoice_id", *version_hashes(), F.col("parsed.date").alias("date"), "file_id"
+    ).groupBy(*keys).agg(F.count("*").alias("n"))
+    several = counted.groupBy("invoice_id").agg(F.sum("n").alias("n")).where("n >= 2").select("invoice_id")
     return (
-        per_version_file.groupBy("invoice_id")
+        counted.join(several, "invoice_id", "left_semi").groupBy("invoice_id")
         .agg(
             F.sum("n").alias("n_lines"),
-            F.count_distinct("v").alias("n_versions"),
-            F.count_distinct("v.date").alias("n_dates"),
+            F.count_distinct("v1", "v2").alias("n_versions"),
+            F.count_distinct("date").alias("n_dates"),
             F.count_distinct("file_id").alias("n_files"),
         )
-        .where("n_lines >= 2")
         .select(
             "invoice_id",
             F.col("n_lines").cast("bigint"),

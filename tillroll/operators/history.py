@@ -6,9 +6,9 @@ with the same city form one version with a half-open validity
 ``[start_ts, end_ts)``; the last version is open-ended and current. A branch
 returning to an earlier city opens a new version.
 
-Merging recomputes versions from the change points already stored plus the
-new daily observations, and keeps the id of every version that survives
-unchanged. All windows are per branch over one row per date, so their size
+Merging rebuilds the versions of the branches it is given from all their daily
+cities. A version that has a city in common with a stored one, at an overlapping
+time, keeps its id. All windows are per branch over one row per date, so their size
 is bounded by the number of days, never by the number of sales.
 """
 
@@ -35,17 +35,13 @@ def daily_city(sales: DataFrame, key: str = "branch", attr: str = "city") -> Dat
 
 
 def scd2_merge(history: DataFrame, observations: DataFrame) -> DataFrame:
-    """Merge daily (branch_name, date, city) observations into a stored history."""
-    stored_points = history.select(
-        "branch_name", F.col("start_ts").alias("date"), "city", F.lit(0).alias("_src")
-    )
-    points = stored_points.unionByName(observations.select("branch_name", "date", "city", F.lit(1).alias("_src")))
-    # One point per branch and date; a new observation overrides a stored start.
-    per_day = points.groupBy("branch_name", "date").agg(F.max(F.struct("_src", "city")).alias("p")).select(
-        "branch_name", "date", F.col("p.city").alias("city")
-    )
+    """Rebuild the versions of the branches in ``observations``; other branches' versions stay as stored.
+
+    ``observations`` (branch_name, date, city) must hold every known daily city of its branches.
+    """
+    names = observations.select(F.col("branch_name").alias("_b")).distinct()
     w = Window.partitionBy("branch_name").orderBy("date")
-    changes = per_day.withColumn("_prev", F.lag("city").over(w)).withColumn("_i", F.row_number().over(w)).where(
+    changes = observations.withColumn("_prev", F.lag("city").over(w)).withColumn("_i", F.row_number().over(w)).where(
         (F.col("_i") == 1) | ~F.col("city").eqNullSafe(F.col("_prev"))
     )
     versions = changes.select(
@@ -55,19 +51,26 @@ def scd2_merge(history: DataFrame, observations: DataFrame) -> DataFrame:
         F.coalesce(F.lead("date").over(w), F.lit(S.OPEN_END).cast("date")).alias("end_ts"),
         F.row_number().over(w).cast("smallint").alias("version"),
     ).withColumn("is_current", F.col("end_ts") == F.lit(S.OPEN_END).cast("date"))
-    old = history.select("branch_id", F.col("branch_name").alias("_b"), F.col("start_ts").alias("_s"), F.col("city").alias("_c"))
-    kept = versions.join(
-        old,
-        versions["branch_name"].eqNullSafe(old["_b"]) & (versions["start_ts"] == old["_s"]) & versions["city"].eqNullSafe(old["_c"]),
-        "left",
-    ).drop("_b", "_s", "_c")
+    old = history.select("branch_id", F.col("branch_name").alias("_b"), F.col("start_ts").alias("_s"),
+                         F.col("end_ts").alias("_e"), F.col("city").alias("_c"))
+    same = (
+        versions["branch_name"].eqNullSafe(old["_b"]) & versions["city"].eqNullSafe(old["_c"])
+        & (versions["start_ts"] < old["_e"]) & (old["_s"] < versions["end_ts"])
+    )
+    # A version may meet several stored ones and they several versions: the earliest of each pair up.
+    matched = versions.join(old, same, "left").groupBy(*versions.columns).agg(F.min(F.struct("_s", "branch_id")).alias("_old"))
+    claim = Window.partitionBy("branch_name", "_old.branch_id").orderBy("start_ts")
+    kept = matched.withColumn("_claim", F.row_number().over(claim)).select(
+        *versions.columns, F.when(F.col("_claim") == 1, F.col("_old.branch_id")).alias("branch_id"))
     fresh = number_rows(
         kept.where(F.col("branch_id").isNull()).drop("branch_id"),
         [F.col("start_ts"), F.col("branch_name").asc_nulls_first()],
         "branch_id",
         max_id(history, "branch_id"),
     )
-    return kept.where(F.col("branch_id").isNotNull()).unionByName(fresh).select(*HISTORY_COLUMNS)
+    others = history.join(names, history["branch_name"].eqNullSafe(names["_b"]), "left_anti")
+    return kept.where(F.col("branch_id").isNotNull()).select(*HISTORY_COLUMNS).unionByName(
+        fresh.select(*HISTORY_COLUMNS)).unionByName(others.select(*HISTORY_COLUMNS))
 
 
 def version_on_date(sales: DataFrame, history: DataFrame, key: str = "branch") -> DataFrame:
@@ -84,14 +87,10 @@ def version_on_date(sales: DataFrame, history: DataFrame, key: str = "branch") -
     return sales.join(h, cond, "left").drop("_b", "start_ts", "end_ts", "_v")
 
 
-def cityless_branches(sales: DataFrame, history: DataFrame, key: str = "branch") -> DataFrame:
-    """(branch_name, date, NULL city) for branches with no version and no city in ``sales``.
+def cityless_branches(sales: DataFrame, key: str = "branch") -> DataFrame:
+    """(branch_name, date, NULL city) for branches without a city in any of ``sales``.
 
     Such a branch gets one version with an unknown city, so its sales still link.
     """
-    seen = sales.groupBy(F.col(key).alias("branch_name")).agg(
-        F.min("date").alias("date"), F.count("city").alias("_n")
-    )
-    known = history.select("branch_name")
-    fresh = seen.where("_n = 0").join(known, seen["branch_name"].eqNullSafe(known["branch_name"]), "left_anti")
-    return fresh.select("branch_name", "date", F.lit(None).cast("string").alias("city"))
+    seen = sales.groupBy(F.col(key).alias("branch_name")).agg(F.min("date").alias("date"), F.count("city").alias("_n"))
+    return seen.where("_n = 0").select("branch_name", "date", F.lit(None).cast("string").alias("city"))

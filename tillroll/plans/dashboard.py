@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import label_values, sale_hour
+from tillroll.operators import conform
 from tillroll.operators import reports as R
 from tillroll.operators.star import holiday_dates
 from tillroll.plans.sales import ADMITTED_SALES_SQL, HEADLINE_SQL, feed_sales, feed_star
@@ -34,68 +35,75 @@ def apply_saved_filters(spark: SparkSession, folder: str) -> DataFrame:
         "payment_method", "product_line", "total", "cogs", "gross_income", "rating",
         "week_day", "is_holiday",
     ]
-    return R.apply_filters(feed_star(spark, folder), SAVED).select(*cols)
+    return R.apply_filters(feed_star(spark, folder, dates=SAVED.date_range), SAVED).select(*cols)
+
+
+def conform_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every admitted sale with its members in one spelling, so reports don't split them."""
+    return conform.conform_members(feed_sales(spark, folder)).select(
+        "invoice_id", F.col("branch").alias("branch_name"), "city", "customer_type", "gender",
+        F.col("payment").alias("payment_method"), "product_line")
 
 
 def kpi_sales_count(spark: SparkSession, folder: str) -> DataFrame:
-    return R.kpi(feed_star(spark, folder, False), SAVED, "sales_count")
+    return R.kpi(feed_star(spark, folder, False, SAVED.date_range), SAVED, "sales_count")
 
 
 def kpi_avg_ticket(spark: SparkSession, folder: str) -> DataFrame:
-    return R.kpi(feed_star(spark, folder, False), SAVED, "avg_ticket")
+    return R.kpi(feed_star(spark, folder, False, SAVED.date_range), SAVED, "avg_ticket")
 
 
 def kpi_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return R.kpi(feed_star(spark, folder, False), SAVED, "revenue")
+    return R.kpi(feed_star(spark, folder, False, SAVED.date_range), SAVED, "revenue")
 
 
 def kpi_cogs(spark: SparkSession, folder: str) -> DataFrame:
-    return R.kpi(feed_star(spark, folder, False), SAVED, "cogs")
+    return R.kpi(feed_star(spark, folder, False, SAVED.date_range), SAVED, "cogs")
 
 
 def kpi_profit(spark: SparkSession, folder: str) -> DataFrame:
-    return R.kpi(feed_star(spark, folder, False), SAVED, "profit")
+    return R.kpi(feed_star(spark, folder, False, SAVED.date_range), SAVED, "profit")
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_trend(feed_star(spark, folder, False), SAVED)
+    return R.daily_trend(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sales_overview(feed_star(spark, folder, False), SAVED)
+    return R.sales_overview(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def revenue_by_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_gender(feed_star(spark, folder, False), SAVED)
+    return R.revenue_by_gender(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def revenue_by_product_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_product_gender(feed_star(spark, folder, False), SAVED)
+    return R.revenue_by_product_gender(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sales_by_product(feed_star(spark, folder, False), SAVED)
+    return R.sales_by_product(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_payment(feed_star(spark, folder, False), SAVED)
+    return R.revenue_by_payment(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def avg_ticket_by_rating(spark: SparkSession, folder: str) -> DataFrame:
-    return R.avg_ticket_by_rating(feed_star(spark, folder, False), SAVED)
+    return R.avg_ticket_by_rating(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def avg_ticket_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
-    return R.avg_ticket_by(feed_star(spark, folder, False), SAVED, "customer_type", "customer_type")
+    return R.avg_ticket_by(feed_star(spark, folder, False, SAVED.date_range), SAVED, "customer_type", "customer_type")
 
 
 def avg_ticket_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Grouped by branch name only, so a branch that moved city stays one group."""
-    return R.avg_ticket_by(feed_star(spark, folder, False), SAVED, "branch_name", "branch_name")
+    return R.avg_ticket_by(feed_star(spark, folder, False, SAVED.date_range), SAVED, "branch_name", "branch_name")
 
 
 def sales_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sales_analysis(feed_star(spark, folder, False), SAVED)
+    return R.sales_analysis(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,11 +111,11 @@ def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpis_by_holiday_flag(spark: SparkSession, folder: str) -> DataFrame:
-    return R.headline_figures(feed_star(spark, folder), SAVED, ["is_holiday"])
+    return R.headline_figures(feed_star(spark, folder, dates=SAVED.date_range), SAVED, ["is_holiday"])
 
 
 def kpis_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return R.headline_figures(feed_star(spark, folder, False), SAVED, ["week_day"])
+    return R.headline_figures(feed_star(spark, folder, False, SAVED.date_range), SAVED, ["week_day"])
 
 
 def branch_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,19 +126,19 @@ def branch_kpis(spark: SparkSession, folder: str) -> DataFrame:
         month_range=SAVED.month_range,
         branches=(CHOSEN_BRANCH,),
     )
-    return R.headline_figures(feed_star(spark, folder, False), chosen)
+    return R.headline_figures(feed_star(spark, folder, False, SAVED.date_range), chosen)
 
 
 def daily_trend_by_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return R.headline_figures(feed_star(spark, folder, False), SAVED, ["branch_name", "date"])
+    return R.headline_figures(feed_star(spark, folder, False, SAVED.date_range), SAVED, ["branch_name", "date"])
 
 
 def sales_by_product_per_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sales_by_product_per_branch(feed_star(spark, folder, False), SAVED)
+    return R.sales_by_product_per_branch(feed_star(spark, folder, False, SAVED.date_range), SAVED)
 
 
 def sales_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    df = R.apply_filters(feed_star(spark, folder, False), SAVED)
+    df = R.apply_filters(feed_star(spark, folder, False, SAVED.date_range), SAVED)
     return df.groupBy(sale_hour("time").alias("hour")).agg(
         F.count(F.lit(1)).alias("sales_count"), F.sum("total").alias("revenue")
     )
@@ -141,7 +149,7 @@ def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extra_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return R.extra_measures(feed_star(spark, folder, False), SAVED, ["product_line"])
+    return R.extra_measures(feed_star(spark, folder, False, SAVED.date_range), SAVED, ["product_line"])
 
 
 def single_city_by_branch(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +165,7 @@ GENDER_NULL_LABEL = "Not stated"
 
 def label_gender_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by raw gender value, labelled after grouping."""
-    report = R.revenue_by(feed_star(spark, folder, False), SAVED, ["gender"])
+    report = R.revenue_by(feed_star(spark, folder, False, SAVED.date_range), SAVED, ["gender"])
     return report.select(
         "gender", label_values("gender", GENDER_LABELS, GENDER_NULL_LABEL).alias("label"), "revenue"
     )
@@ -251,7 +259,7 @@ def top_branches_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_mix_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment method's share of a branch's revenue under the saved filters."""
-    report = R.revenue_by(feed_star(spark, folder, False), SAVED, ["branch_name", "payment_method"], with_count=True)
+    report = R.revenue_by(feed_star(spark, folder, False, SAVED.date_range), SAVED, ["branch_name", "payment_method"], with_count=True)
     branch_total = F.sum("revenue").over(Window.partitionBy("branch_name"))
     return report.withColumn(
         "revenue_share", F.try_divide(F.col("revenue").cast("double"), branch_total.cast("double"))
@@ -375,3 +383,17 @@ PAYMENT_MIX_BY_BRANCH_SQL = ADMITTED_SALES_SQL + """SELECT branch_name, payment_
   CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER (PARTITION BY branch_name) AS DOUBLE), 0) AS revenue_share
 FROM (SELECT branch_name, payment_method, count(*) AS sales_count, CAST(sum(total) AS DECIMAL(28,4)) AS revenue
       FROM saved GROUP BY 1, 2) g"""
+
+
+def _spelling_sql(column: str) -> str:
+    listed = ", ".join(f"'{x}'" for x in conform.SPELLINGS[column])
+    return f"coalesce(list_filter([{listed}], lambda x: lower(x) = lower(trim({column}, ' ')))[1], {column})"
+
+
+CONFORM_MEMBERS_SQL = ADMITTED_SALES_SQL + f""", forms AS (
+  SELECT lower(trim(city, ' ')) AS k, trim(city, ' ') AS form, count(*) AS n FROM admitted GROUP BY ALL),
+cities AS (SELECT k, form FROM forms QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, form) = 1)
+SELECT invoice_id, branch AS branch_name, form AS city, {_spelling_sql('customer_type')} AS customer_type,
+  {_spelling_sql('gender')} AS gender, {_spelling_sql('payment')} AS payment_method,
+  {_spelling_sql('product_line')} AS product_line
+FROM admitted LEFT JOIN cities ON lower(trim(city, ' ')) = k"""

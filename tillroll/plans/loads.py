@@ -17,6 +17,7 @@ gives the same ids as loading the days one by one in date order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,19 +27,19 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas as S
 from tillroll.functions.calendar import calendar_id, local_business_date
+from tillroll.functions.parsing import parse_sale_date
 from tillroll.operators import normalized as N
 from tillroll.operators.admit import admitted_sales, conflicting_invoices, quarantine
 from tillroll.operators.checks import check_primary_key, raise_on_violations
 from tillroll.operators.history import cityless_branches, daily_city, scd2_merge, version_on_date
 from tillroll.operators.keys import new_members
-from tillroll.operators.star import calendar_members, holiday_flags
+from tillroll.operators.star import calendar_members, holiday_flags, with_holiday_flag
 from tillroll.operators.validate import annotate_lines
 from tillroll.sources.feed import Feed
 from tillroll.session import checkpoint_root
 from tillroll.sources.warehouse import Warehouse
 
 
-
 def run_concurrently(tasks: list) -> None:
     """Submit independent Spark jobs together and wait for all; the first error is raised.
 
@@ -104,10 +105,15 @@ class DaySet:
         return cls([day], contiguous=True)
 
     def predicate(self, col: str = "date") -> Column:
-        if self.contiguous:
+        if self.contiguous and self.days:
             return F.col(col).between(F.lit(min(self.days)), F.lit(max(self.days)))
         return F.col(col).isin(self.days)
 
+    def calendar_predicate(self) -> Column:
+        """Whether ``calendar_id`` is one of the days."""
+        ids = [int(d.strftime("%Y%m%d")) for d in self.days]
+        return F.col("calendar_id").between(min(ids), max(ids)) if self.contiguous and ids else F.col("calendar_id").isin(ids)
+
     def with_rank(self, df: DataFrame) -> DataFrame:
         if self.ranks is None:
             return df.withColumn("load_rank", F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")).cast("long"))
@@ -121,8 +127,8 @@ class Loader:
     With ``branch_history`` on, a branch is one member keyed by its code whose
     city is tracked as type-2 history: a move closes the current version and
     opens the next one, and each sale links to the version valid on its date.
-    Days are then expected to be loaded in date order. Without it, as by
-    default, each (branch, city) pair is its own member.
+    Days may be loaded in any order and again. Without it, as by default, each
+    (branch, city) pair is its own member.
     """
 
     spark: SparkSession
@@ -147,7 +153,7 @@ class Loader:
             revoked = stored.join(conflicting_invoices(annotated), "invoice_id", "left_semi").select("date").distinct().collect()
             if revoked:
                 days = DaySet(days.days + sorted(r["date"] for r in revoked), days.ranks)
-            sales = admitted_sales(annotated).where(days.predicate())
+            sales = admitted_sales(annotated, days.predicate("parsed.date"))
             self.warehouse.replace_days("stage.sales", sales, days.days)
             self.write_quarantine(annotated)
             return days
@@ -176,8 +182,14 @@ class Loader:
             fresh.unpersist()
 
     # ---- normalized store ------------------------------------------------
-    def load_nds(self, days: DaySet) -> None:
+    def load_nds(self, days: DaySet) -> DaySet:
+        """Grow the entities, replace the days' invoices and links; returns all days replaced.
+
+        With branch history, earlier days whose sales now belong to another version are linked anew too.
+        """
         wh = self.warehouse
+        if self.branch_history:
+            days = self._merge_branch_history(days)
         stage = days.with_rank(wh.read("stage.sales").where(days.predicate()))
         stage = stage.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -187,9 +199,7 @@ class Loader:
                 )
             ]
             for entity in N.ENTITIES:
-                if self.branch_history and entity.name == "branch":
-                    lookups.append(lambda: self._merge_branch_history(stage))
-                else:
+                if not (self.branch_history and entity.name == "branch"):
                     lookups.append(
                         lambda e=entity: wh.append(e.table, N.new_entity_rows(stage, wh.read(e.table), e))
                     )
@@ -203,6 +213,7 @@ class Loader:
             for entity in N.ENTITIES:
                 day_tables.append(lambda e=entity: wh.replace_days(e.link_table, self._links(stage, e), days.days))
             run_concurrently(day_tables)
+            return days
         finally:
             stage.unpersist()
 
@@ -212,20 +223,21 @@ class Loader:
             return version_on_date(stage, members).select("invoice_id", "branch_id", "date")
         return N.links_of(stage, members, entity)
 
-    def _merge_branch_history(self, stage: DataFrame) -> None:
-        """Merge the batch's daily branch cities into the stored type-2 history.
+    def _merge_branch_history(self, days: DaySet) -> DaySet:
+        """Rebuild the history of the branches that sold on ``days`` from all their staged sales.
 
-        The merged history replaces the table; it is checkpointed first
-        because it is computed from the table it replaces.
+        Returns the days with those added on which a stored sale now belongs to another version.
         """
         wh = self.warehouse
-        stored = wh.read("nds.branches")
-        observations = daily_city(stage).unionByName(cityless_branches(stage, stored))
-        merged = scd2_merge(stored, observations).checkpoint()
-        schema = wh.schema("nds.branches")
-        merged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
-            wh.path("nds.branches")
-        )
+        stage, stored = wh.read("stage.sales").select("branch", "city", "date"), wh.read("nds.branches")
+        touched = stage.where(days.predicate()).select(F.col("branch").alias("touched")).distinct()
+        sales = stage.join(touched, F.col("branch").eqNullSafe(F.col("touched")), "left_semi")
+        merged = scd2_merge(stored, daily_city(sales).unionByName(cityless_branches(sales))).checkpoint()
+        before = version_on_date(sales.select("branch", "date").distinct(), stored).withColumnRenamed("branch_id", "old_id")
+        moved = version_on_date(before, merged).where(~days.predicate() & ~F.col("old_id").eqNullSafe(F.col("branch_id")))
+        again = sorted(r["date"] for r in moved.select("date").distinct().collect())
+        wh.overwrite("nds.branches", merged)
+        return DaySet(days.days + again, days.ranks) if again else days
 
     # ---- star ------------------------------------------------------------
     def wide_rows(self, days: DaySet) -> DataFrame:
@@ -247,6 +259,10 @@ class Loader:
                     .select(F.lit(entity.link_table).alias("table_name"), F.lit("missing_link").alias("check_name"),
                             F.lit(None).cast("string").alias("key_value"), F.col("n").cast("bigint"))
                 )
+            elsewhere = wh.read("dds.fact_sales").where(~days.calendar_predicate()).join(wide, "invoice_id", "left_semi")
+            violations = violations.unionByName(elsewhere.select(
+                F.lit("dds.fact_sales").alias("table_name"), F.lit("stored_on_another_day").alias("check_name"),
+                F.col("invoice_id").alias("key_value"), F.lit(1).cast("bigint").alias("n")))
             raise_on_violations(violations, "sales cannot be published")
             def publish_members(entity: N.Entity) -> None:
                 cols = [entity.id_col, *entity.entity_cols]
@@ -272,9 +288,7 @@ class Loader:
     def load(self, days: DaySet) -> None:
         """Stage, normalized store and star for the days, in that order."""
         checkpoint_root(self.spark)
-        days = self.load_stage(days)
-        self.load_nds(days)
-        self.load_dds(days)
+        self.load_dds(self.load_nds(self.load_stage(days)))
 
     def load_day(self, day: dt.date) -> None:
         self.load(DaySet.single(day))
@@ -282,20 +296,33 @@ class Loader:
     def load_range(self, lo: dt.date, hi: dt.date) -> None:
         self.load(DaySet.between(lo, hi))
 
+    def load_all(self) -> DaySet:
+        """Load every date that the feed's lines name; returns these days."""
+        dates = self.feed.lines.select(parse_sale_date("date").alias("date")).where("date IS NOT NULL").distinct()
+        days = DaySet(sorted(r["date"] for r in dates.collect()), contiguous=True)
+        self.load(days)
+        return days
+
+    def apply_holidays(self, calendar: str) -> None:
+        """Set the stored calendar's holiday flags by another configured calendar; no sales are loaded."""
+        self.holiday_calendar = calendar
+        stored = self.warehouse.read("dds.dim_calendar").drop("is_holiday")
+        self.warehouse.overwrite("dds.dim_calendar", with_holiday_flag(stored, holiday_flags(self.feed.holidays, calendar)))
+
 
-def star_from_warehouse(wh: Warehouse, days: DaySet | None = None) -> DataFrame:
-    """The star read back from the facts, dimensions and calendar."""
-    facts = wh.read("dds.fact_sales")
-    cal = wh.read("dds.dim_calendar")
+def star_from_warehouse(wh: Warehouse, days: DaySet | None = None,
+                        dims: Sequence[str] = ("calendar", *(e.name for e in N.ENTITIES))) -> DataFrame:
+    """The star read back from the facts and the dimensions named in ``dims``; the others are neither read nor joined."""
+    star = wh.read("dds.fact_sales")
     if days is not None:
-        cal = cal.where(days.predicate())
-        ids = [int(d.strftime("%Y%m%d")) for d in days.days]
-        facts = facts.where(F.col("calendar_id").between(min(ids), max(ids)))
-    star = facts.join(cal, "calendar_id")
+        star = star.where(days.calendar_predicate())
+    if "calendar" in dims:
+        calendar = wh.read("dds.dim_calendar")
+        star = star.join(calendar if days is None else calendar.where(days.predicate()), "calendar_id")
     for entity in N.ENTITIES:
-        dim = wh.read(entity.dim_table)
-        star = star.join(dim, entity.id_col, "left")
-    return star.select(*S.STAR_COLUMNS)
+        if entity.name in dims:
+            star = star.join(wh.read(entity.dim_table), entity.id_col, "left")
+    return star.select(*[c for c in S.STAR_COLUMNS if c in star.columns])
 
 
 def stage_day(wh: Warehouse, day: dt.date) -> DataFrame:

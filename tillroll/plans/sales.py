@@ -6,7 +6,10 @@ star without the holiday lookup, so their plans do not read the holiday list.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.admit import admitted_sales
 from tillroll.operators.star import holiday_flags, star_from_sales
@@ -19,18 +22,20 @@ def annotated_feed(spark: SparkSession, folder: str) -> DataFrame:
     return annotate_lines(feed.lines, feed.files)
 
 
-def feed_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Admitted sales of the whole feed, stage columns, one row per invoice."""
-    return admitted_sales(annotated_feed(spark, folder))
+def feed_sales(spark: SparkSession, folder: str, dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Admitted sales of the whole feed or of a range of dates, stage columns, one row per invoice."""
+    within = F.col("parsed.date").between(*map(F.lit, dates)) if dates else None
+    return admitted_sales(annotated_feed(spark, folder), within)
 
 
-def feed_star(spark: SparkSession, folder: str, with_holidays: bool = True) -> DataFrame:
-    """The star over the whole feed; ``is_holiday`` uses calendar ``base``.
+def feed_star(spark: SparkSession, folder: str, with_holidays: bool = True,
+              dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """The star over the whole feed or a range of dates; ``is_holiday`` uses calendar ``base``.
 
     With ``with_holidays=False`` the holiday flag is left NULL and the
     holiday list is not read.
     """
-    sales = feed_sales(spark, folder)
+    sales = feed_sales(spark, folder, dates)
     holidays = holiday_flags(Feed(spark, folder).holidays) if with_holidays else None
     return star_from_sales(sales, holidays)
 

@@ -9,6 +9,7 @@ stores in each layer, what a backfill publishes, and that the layers agree.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillroll import schemas as S
 from tillroll.functions.calendar import business_day
 from tillroll.operators import normalized as N
 from tillroll.operators.checks import check_foreign_key, check_primary_key
+from tillroll.operators.reports import avg_ticket
 from tillroll.plans.loads import DaySet, Loader, star_from_warehouse, stage_day
 from tillroll.plans.sales import ADMITTED_SALES_SQL
 from tillroll.session import work_folder
@@ -25,7 +27,7 @@ from tillroll.sources.warehouse import Warehouse
 
 # The business day of the single-day load examples.
 EXAMPLE_DAY = dt.date(2019, 1, 5)
-# The backfill range: every business day the feed covers.
+# The range of the backfill example.
 BACKFILL_FIRST_DAY = dt.date(2018, 12, 17)
 BACKFILL_LAST_DAY = dt.date(2019, 12, 31)
 # The rerun example: ten days loaded one by one, then one of them again.
@@ -49,7 +51,7 @@ def new_loader(spark: SparkSession, folder: str, name: str) -> Loader:
 
 def backfilled(spark: SparkSession, folder: str, name: str) -> Loader:
     loader = new_loader(spark, folder, name)
-    loader.load_range(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    loader.load_all()
     return loader
 
 
@@ -116,8 +118,9 @@ def load_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill every business day of the feed in one pass and read the star back."""
-    loader = backfilled(spark, folder, "load_range")
+    """Backfill a year of business days in one pass and read the star back."""
+    loader = new_loader(spark, folder, "load_range")
+    loader.load_range(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
     return star_from_warehouse(loader.warehouse)
 
 
@@ -143,8 +146,8 @@ def scan_stage_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def denormalize_nds(spark: SparkSession, folder: str) -> DataFrame:
     """After a backfill, rebuild the stage rows from the normalized store."""
-    loader = backfilled(spark, folder, "denormalize_nds")
-    return N.wide_to_stage(loader.wide_rows(DaySet.between(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)))
+    loader = new_loader(spark, folder, "denormalize_nds")
+    return N.wide_to_stage(loader.wide_rows(loader.load_all()))
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,6 +174,35 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def apply_corrected_holidays(spark: SparkSession, folder: str) -> DataFrame:
+    """After a backfill with one holiday calendar, the stored calendar once the corrected one replaced it."""
+    loader = backfilled(spark, folder, "apply_corrected_holidays")
+    wh = loader.warehouse
+    before = wh.read("dds.dim_calendar").select("calendar_id", F.col("is_holiday").alias("was_holiday"))
+    before = before.checkpoint()  # the table is about to change
+    loader.apply_holidays("corrected")
+    sales = wh.read("dds.fact_sales").groupBy("calendar_id").agg(F.count("*").alias("n_sales"))
+    return wh.read("dds.dim_calendar").join(before, "calendar_id").join(sales, "calendar_id", "left").select(
+        "date", "calendar_id", "was_holiday", "is_holiday", F.coalesce("n_sales", F.lit(0)).alias("n_sales"))
+
+
+def report_from_stored_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments, products by city and weekdays by month, each from the stored dimensions it names."""
+    wh = backfilled(spark, folder, "report_from_stored_star").warehouse
+    reports = {
+        "segment": (["customer"], F.col("customer_type"), F.col("gender")),
+        "city_product": (["branch", "product"], F.col("city"), F.col("product_line")),
+        "month_weekday": (["calendar"], F.date_format("date", "yyyy-MM"), F.col("week_day").cast("string")),
+    }
+    found = [
+        star_from_warehouse(wh, dims=dims).groupBy(F.lit(name).alias("report"), first.alias("member1"), second.alias("member2")).agg(
+            F.count("*").alias("sales_count"), F.sum("quantity").alias("units"), F.sum("total").alias("revenue"),
+            avg_ticket().alias("avg_ticket"))
+        for name, (dims, first, second) in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def warehouse_violations(wh: Warehouse) -> DataFrame:
     """Every key violation of the stored warehouse, one row per offending key value."""
     pk = {
@@ -254,14 +286,12 @@ SCAN_STAGE_DAY_SQL = ADMITTED_SALES_SQL + (
     "SELECT invoice_id, branch, city, gender, product_line, total, date, payment, gross_income "
     "FROM admitted WHERE date = DATE '2019-07-06'"
 )
-DENORMALIZE_NDS_SQL = ADMITTED_SALES_SQL + _STAGE_SELECT + (
-    " WHERE date BETWEEN DATE '2018-12-17' AND DATE '2019-12-31'"
-)
+DENORMALIZE_NDS_SQL = ADMITTED_SALES_SQL + _STAGE_SELECT
 RECONCILE_LAYERS_SQL = ADMITTED_SALES_SQL + """SELECT date, count(*) AS stage_rows, count(*) AS invoice_rows,
   count(*) AS fact_rows, CAST(sum(total) AS DECIMAL(28,4)) AS stage_revenue,
   CAST(sum(total) AS DECIMAL(28,4)) AS fact_revenue, CAST(sum(gross_income) AS DECIMAL(28,4)) AS stage_profit,
   CAST(sum(gross_income) AS DECIMAL(28,4)) AS fact_profit
-FROM admitted WHERE date BETWEEN DATE '2018-12-17' AND DATE '2019-12-31' GROUP BY date"""
+FROM admitted GROUP BY date"""
 AUDIT_WAREHOUSE_KEYS_SQL = (
     "SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS check_name, "
     "CAST(NULL AS VARCHAR) AS key_value, CAST(NULL AS BIGINT) AS n WHERE false"
@@ -285,7 +315,7 @@ def branch_version_links(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, work_folder(spark, "branch_version_links"))
     wh.create()
     loader = Loader(spark, Feed(spark, folder), wh, branch_history=True)
-    loader.load_range(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    loader.load_all()
     links = wh.read("nds.invoice_branches")
     versions = wh.read("nds.branches").select("branch_id", "branch_name", "version", "city", "start_ts", "end_ts")
     return links.join(versions, "branch_id", "left").select(
@@ -322,3 +352,16 @@ LOAD_DDS_SQL = ADMITTED_SALES_SQL + _DAY_MEMBERS_SQL + """SELECT invoice_id, bra
   branch AS branch_name, city, customer_type, gender, payment AS payment_method, product_line, unit_price,
   quantity, tax, total, time, cogs, gross_margin_perc, gross_income, rating,
   date IN (SELECT holiday_date FROM holidays WHERE calendar = 'base') AS is_holiday FROM linked"""
+
+APPLY_CORRECTED_HOLIDAYS_SQL = ADMITTED_SALES_SQL + """SELECT date,
+  CAST(year(date) * 10000 + month(date) * 100 + dayofmonth(date) AS INT) AS calendar_id,
+  date IN (SELECT holiday_date FROM holidays WHERE calendar = 'base') AS was_holiday,
+  date IN (SELECT holiday_date FROM holidays WHERE calendar = 'corrected') AS is_holiday, count(*) AS n_sales
+FROM admitted GROUP BY date"""
+_MEASURES_SQL = """count(*) AS sales_count, CAST(sum(quantity) AS BIGINT) AS units,
+  CAST(sum(total) AS DECIMAL(28,4)) AS revenue, CAST(sum(total) AS DOUBLE) / NULLIF(count(total), 0) AS avg_ticket
+FROM star GROUP BY ALL"""
+REPORT_FROM_STORED_STAR_SQL = ADMITTED_SALES_SQL + f"""
+SELECT 'segment' AS report, customer_type AS member1, gender AS member2, {_MEASURES_SQL}
+UNION ALL SELECT 'city_product', city, product_line, {_MEASURES_SQL}
+UNION ALL SELECT 'month_weekday', strftime(date, '%Y-%m'), CAST(week_day AS VARCHAR), {_MEASURES_SQL}"""

@@ -323,10 +323,32 @@ DAILY_KPIS_SCHEMA = T.StructType(
     ]
 )
 
-# Tables kept beside the seventeen: refused lines and the live daily figures.
+REFUSED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("missing", T.ArrayType(T.StringType())),
+    ]
+)
+
+LOAD_JOURNAL_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("business_day", T.DateType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("n_sales", T.LongType()),
+        T.StructField("revenue", SUM_MONEY),
+        T.StructField("n_refused", T.LongType()),
+    ]
+)
+
+# Tables kept beside the seventeen: refused lines and files, the live daily figures and the load journal.
 SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "stage.quarantine": (QUARANTINE_SCHEMA, ["arrival_day"]),
     "kpi.daily_sales": (DAILY_KPIS_SCHEMA, ["date"]),
+    "stage.refused_files": (REFUSED_FILES_SCHEMA, []),
+    "stage.load_journal": (LOAD_JOURNAL_SCHEMA, []),
 }
 
 FEED_FILES_SCHEMA = T.StructType(

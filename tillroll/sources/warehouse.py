@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
+from tillroll.session import checkpoint_root
 
 # The folder value Spark gives rows whose partition column is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -80,6 +81,13 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
+    def overwrite(self, table: str, df: DataFrame) -> None:
+        """Replace a small table without partitions; ``df`` may be computed from the table itself."""
+        schema = self.schema(table)
+        checkpoint_root(self.spark)
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).checkpoint()
+        rows.write.mode("overwrite").parquet(self.path(table))
+
     def replace_days(self, table: str, df: DataFrame, days: list[dt.date | None]) -> None:
         """Make the table's rows for ``days`` exactly the rows of ``df``.
 
