@@ -125,7 +125,7 @@ def phrases(texts: pa.Array, samples: tuple[bytes, ...]) -> tuple[np.ndarray, np
 def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt: int = EXCERPT) -> dict[str, bytes]:
     """Up to ``sample_rows`` excerpts of ``excerpt`` characters per language, those with the smallest hashes of doc_id.
 
-    All languages get equally many bytes, at most ``LEARNED_BYTES``, so their phrase counts compare.
+    Each language keeps its own text, up to ``LEARNED_BYTES``, however little another one has.
     """
     spread = F.xxhash64("doc_id")
     start = 1 + F.pmod(spread, F.greatest(F.char_length("text") - excerpt, F.lit(1)))
@@ -138,20 +138,20 @@ def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt: i
         .orderBy("lang").collect()
     )
     texts = {r["lang"]: " ".join(_letters(pa.array([p["part"] for p in r["parts"]])).to_pylist()).encode() for r in chosen}
-    texts = {lang: text for lang, text in texts.items() if text.strip()}
-    size = min([LEARNED_BYTES, *map(len, texts.values())])
-    return {lang: text[:size] for lang, text in texts.items()}
+    return {lang: text[:LEARNED_BYTES] for lang, text in texts.items() if text.strip()}
 
 
 def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """Predict each text's language: the one whose labelled text parses it into the fewest phrases per byte.
+    """Predict each text's language: the one whose labelled text describes it at the least cost.
 
-    The score is the winner's share when every phrase costs the logarithm of the sample's
-    length (1 if only one language is known). A null text or one without a letter is ``und``
+    A phrase costs the logarithm of the places it can point to: the sample's bytes and one of
+    each byte value. A long sample gives longer phrases at a higher price, so samples of any
+    lengths compare. The score is the winner's share (1 if only one language is known). A null text or one without a letter is ``und``
     with score 0, and so is every text when nothing was learned. Ties go to the first
     language by name. Returns doc_id, lang_pred and score, one row per row of ``docs``.
     """
     names, learned = list(samples), tuple(samples.values())
+    price = np.log([len(sample) + 256 for sample in learned])
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +161,9 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
             best, score = np.zeros(len(column), int), np.zeros(len(column))
             if learned:
                 counts, _ = phrases(_letters(column), learned)
-                cost = (counts - counts.min(axis=1, keepdims=True)) * np.log(len(learned[0]))
-                share = np.exp(-np.minimum(cost, 700))
-                best, score = counts.argmin(axis=1), 1 / share.sum(axis=1)
+                cost = counts * price
+                share = np.exp(-np.minimum(cost - cost.min(axis=1, keepdims=True), 700))
+                best, score = cost.argmin(axis=1), 1 / share.sum(axis=1)
             known = some & bool(learned)
             found = np.where(known, np.array([*names, UNKNOWN], object)[np.where(known, best, len(names))], UNKNOWN)
             yield pa.RecordBatch.from_arrays(
