@@ -90,19 +90,24 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
 
     ``status`` is ``repeat`` if this file's and all earlier lines agree, ``moved`` if they name several
     dates, else ``changed``; ``held_dates`` are the earlier lines' dates. Files come in order of
-    arrival, then id. Lines are first aggregated per invoice and file.
+    arrival, then id. Lines are first aggregated per invoice and file, and only the first file
+    that has a date adds it to the list, which so never outgrows the invoice's dates.
     """
-    per_file = lines.where("is_valid").groupBy("invoice_id", "file_id", "arrived_at").agg(
+    valid = lines.where("is_valid").select("invoice_id", "file_id", "arrived_at", "v1", "v2", "date")
+    added = valid.groupBy("invoice_id", "date").agg(F.min(F.struct("arrived_at", "file_id")).alias("first")).select(
+        "invoice_id", "first.*", F.col("date").alias("new_date"))
+    per_file = valid.unionByName(added, allowMissingColumns=True).groupBy("invoice_id", "file_id", "arrived_at").agg(
         *[f(c).alias(f"{name}_{c}") for c in ("v1", "v2", "date") for name, f in (("least", F.min), ("most", F.max))],
-        F.collect_set("date").alias("dates"))
+        F.collect_set("new_date").alias("new_dates"))
     order = Window.partitionBy("invoice_id").orderBy("arrived_at", "file_id")
     so_far, before = (order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
 
     def differs(column: str) -> F.Column:
         return F.min(f"least_{column}").over(so_far) != F.max(f"most_{column}").over(so_far)
 
+    new_dates = F.when(F.size("new_dates") > 0, F.col("new_dates"))
     status = F.when(differs("date"), "moved").when(differs("v1") | differs("v2"), "changed").otherwise("repeat")
     return per_file.select(
         "file_id", "invoice_id", status.alias("status"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates").over(before)))).alias("held_dates"),
+        F.array_sort(F.flatten(F.collect_list(new_dates).over(before))).alias("held_dates"),
     ).where(F.size("held_dates") > 0)
