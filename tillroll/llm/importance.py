@@ -18,21 +18,24 @@ TOLERATED = 2.0
 SAMPLE_ROWS = 20_000
 NOT_A_MARK = ~PUNCTUATION_AND_SPACE | WHITE_SPACE
 REPEATS = 4
+PHRASE = 4
 AGAIN = np.uint64(0x5851F42D4C957F2D)
 
 
 def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams of a batch, and their rows.
 
-    The n-grams are the words, the runs of punctuation, and for a word that repeats
-    the ``REPEATS`` before it a marker that is the same for all words.
+    The n-grams are the words, the runs of punctuation, and a marker, the same for all
+    words, for each word at which a phrase of up to ``PHRASE`` words has repeated ``REPEATS`` times.
     """
     words, marks = hashed_words(texts, PUNCTUATION_AND_SPACE), hashed_words(texts, NOT_A_MARK)
     word_rows, mark_rows = (np.repeat(np.arange(len(texts)), np.diff(w.rows)) for w in (words, marks))
-    same = word_rows[REPEATS:] == word_rows[:-REPEATS]
-    for k in range(REPEATS):
-        same &= words.hashes[REPEATS:] == words.hashes[k:k - REPEATS]
-    again = REPEATS + np.flatnonzero(same)
+    repeated = np.zeros(len(word_rows), bool)
+    for size in range(1, PHRASE + 1):
+        same = (words.hashes[size:] == words.hashes[:-size]) & (word_rows[size:] == word_rows[:-size])
+        so_far, least = np.append(0, np.cumsum(same)), REPEATS * size
+        repeated[least + size - 1:] |= so_far[least:] - so_far[:-least] == least
+    again = np.flatnonzero(repeated)
     hashes = np.concatenate([words.hashes, marks.hashes, np.full(len(again), AGAIN)])
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64), np.concatenate([word_rows, mark_rows, word_rows[again]])
 
