@@ -13,9 +13,11 @@ from tillroll.llm.language_id import identify, labelled_samples
 from tillroll.llm.line_runs import dedup_lines
 from tillroll.llm.near_dedup import near_groups
 from tillroll.llm.radix_dedup import exact_copies
+from tillroll.llm.ranked_search import rank_documents
 from tillroll.llm.shard_balance import assign_shards
 from tillroll.llm.source_mix import mix_sources
 from tillroll.llm.token_packs import pack_tokens
+from tillroll.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' token ids in sequences of 2,048; the rank file lies in the folder that TOKENIZER_DIR names."""
     return pack_tokens(table(spark, folder, "documents"),
                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic; a third of the documents is held out from learning."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
