@@ -143,23 +143,38 @@ class Loader:
 
         An invoice of an earlier day may have turned into a conflict since that
         day was loaded. Such days are replaced too; returns all days replaced,
-        which the later layers must load.
+        which the later layers must load. A sale that is stored on a day which
+        this load doesn't replace is an error, raised before anything is written.
         """
         self.warehouse.create(side_tables=True)
         # Parsed once: the stage and the quarantine (which reads it twice) share it.
         annotated = annotate_lines(self.feed.lines, self.feed.files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stored = self.warehouse.read("stage.sales").where(~days.predicate())
-            revoked = stored.join(conflicting_invoices(annotated), "invoice_id", "left_semi").select("date").distinct().collect()
-            if revoked:
-                days = DaySet(days.days + sorted(r["date"] for r in revoked), days.ranks)
-            sales = admitted_sales(annotated, days.predicate("parsed.date"))
-            self.warehouse.replace_days("stage.sales", sales, days.days)
+            has_other_days = not stored.isEmpty()
+            if has_other_days:
+                revoked = stored.join(conflicting_invoices(annotated), "invoice_id", "left_semi").select("date").distinct().collect()
+                if revoked:
+                    days = DaySet(days.days + sorted(r["date"] for r in revoked), days.ranks)
+            sales = admitted_sales(annotated, days.predicate("parsed.date")).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if has_other_days:
+                    raise_on_violations(self.stored_elsewhere(sales, days), "sales cannot be loaded")
+                self.warehouse.replace_days("stage.sales", sales, days.days)
+            finally:
+                sales.unpersist()
             self.write_quarantine(annotated)
             return days
         finally:
             annotated.unpersist()
 
+    def stored_elsewhere(self, sales: DataFrame, days: DaySet) -> DataFrame:
+        """The sales whose invoice the stage holds on a day other than ``days``, as violations."""
+        stored = self.warehouse.read("stage.sales").where(~days.predicate()).select("invoice_id")
+        return stored.join(sales, "invoice_id", "left_semi").select(
+            F.lit("stage.sales").alias("table_name"), F.lit("stored_on_another_day").alias("check_name"),
+            F.col("invoice_id").alias("key_value"), F.lit(1).cast("bigint").alias("n"))
+
     def write_quarantine(self, annotated: DataFrame) -> None:
         """Refused lines with reasons, partitioned by the UTC+3 day their file arrived.
 

@@ -344,11 +344,18 @@ LOAD_JOURNAL_SCHEMA = T.StructType(
 )
 
 # Tables kept beside the seventeen: refused lines and files, the live daily figures and the load journal.
+BACKFILL_RUNS_SCHEMA = _struct(
+    ("run", T.IntegerType()), ("attempt", T.IntegerType()), ("first_date", T.DateType()), ("last_date", T.DateType()),
+    ("status", T.StringType()), ("error", T.StringType()), ("stage_rows", T.LongType()), ("invoice_rows", T.LongType()),
+    ("fact_rows", T.LongType()),
+)
+
 SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "stage.quarantine": (QUARANTINE_SCHEMA, ["arrival_day"]),
     "kpi.daily_sales": (DAILY_KPIS_SCHEMA, ["date"]),
     "stage.refused_files": (REFUSED_FILES_SCHEMA, []),
     "stage.load_journal": (LOAD_JOURNAL_SCHEMA, []),
+    "stage.backfill_runs": (BACKFILL_RUNS_SCHEMA, []),
 }
 
 FEED_FILES_SCHEMA = T.StructType(
