@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
+from tillroll.functions.calendar import local_business_date
 from tillroll.functions.parsing import field_checks, field_verdicts, parsed_fields
 from tillroll.sources.feed import header_complete
 
 PARSED_COLUMNS = S.STAGE_COLUMNS
 
 
+def with_arrival_day(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the UTC+3 day each line's file arrived (NULL without a manifest row)."""
+    arrivals = files.select("file_id", local_business_date("arrived_at").alias("arrival_day"))
+    return lines.join(arrivals, "file_id", "left")
+
+
 def files_missing_fields(files: DataFrame) -> DataFrame:
     """file_id of every manifest whose header lacks one of the 17 names."""
     return files.where(~header_complete("header")).select("file_id", F.lit(True).alias("_bad_header"))

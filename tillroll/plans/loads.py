@@ -26,15 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
-from tillroll.functions.calendar import calendar_id, local_business_date
+from tillroll.functions.calendar import calendar_id
 from tillroll.functions.parsing import parse_sale_date
 from tillroll.operators import normalized as N
 from tillroll.operators.admit import admitted_sales, conflicting_invoices, quarantine
 from tillroll.operators.checks import check_primary_key, raise_on_violations
 from tillroll.operators.history import cityless_branches, daily_city, scd2_merge, version_on_date
 from tillroll.operators.keys import new_members
+from tillroll.operators.ledger import InvoiceLedger
 from tillroll.operators.star import calendar_members, holiday_flags, with_holiday_flag
-from tillroll.operators.validate import annotate_lines
+from tillroll.operators.validate import annotate_lines, with_arrival_day
 from tillroll.sources.feed import Feed
 from tillroll.session import checkpoint_root
 from tillroll.sources.warehouse import Warehouse
@@ -74,12 +75,6 @@ def changed_partitions(fresh: DataFrame, stored: DataFrame, part: str, cols: lis
     return [r[0] for r in joined.where(differ).select(F.coalesce("_pa", "_pb")).collect()]
 
 
-def with_arrival_day(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the UTC+3 day each line's file arrived (NULL without a manifest row)."""
-    arrivals = files.select("file_id", local_business_date("arrived_at").alias("arrival_day"))
-    return lines.join(arrivals, "file_id", "left")
-
-
 def days_between(lo: dt.date, hi: dt.date) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
@@ -129,6 +124,10 @@ class Loader:
     opens the next one, and each sale links to the version valid on its date.
     Days may be loaded in any order and again. Without it, as by default, each
     (branch, city) pair is its own member.
+
+    With ``ledger`` on, a load reads only feed files that no earlier load has read, and
+    takes the rest from the warehouse's :class:`InvoiceLedger`. This suits feeds that only
+    grow: a line that was read stays. Without it every load reads the whole feed.
     """
 
     spark: SparkSession
@@ -136,6 +135,7 @@ class Loader:
     warehouse: Warehouse
     holiday_calendar: str = "base"
     branch_history: bool = False
+    ledger: bool = False
 
     # ---- stage -----------------------------------------------------------
     def load_stage(self, days: DaySet) -> DaySet:
@@ -147,10 +147,12 @@ class Loader:
         this load doesn't replace is an error, raised before anything is written.
         """
         self.warehouse.create(side_tables=True)
+        if self.ledger:
+            return self._load_stage_from_ledger(days)[0]
         # Parsed once: the stage and the quarantine (which reads it twice) share it.
         annotated = annotate_lines(self.feed.lines, self.feed.files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stored = self.warehouse.read("stage.sales").where(~days.predicate())
+            stored = self.stored_outside(days)
             has_other_days = not stored.isEmpty()
             if has_other_days:
                 revoked = stored.join(conflicting_invoices(annotated), "invoice_id", "left_semi").select("date").distinct().collect()
@@ -168,10 +170,40 @@ class Loader:
         finally:
             annotated.unpersist()
 
+    def _load_stage_from_ledger(self, days: DaySet) -> tuple[DaySet, int, DataFrame | None]:
+        """Take in the new feed files and replace the days' stage partitions; also returns the load's number and files.
+
+        An invoice has one date in the ledger or is a conflict, so none can be stored on two days.
+        """
+        wh, ledger = self.warehouse, InvoiceLedger(self.warehouse)
+        load, files, lines = ledger.new_files(self.feed)
+        if lines is not None:
+            ledger.absorb(lines, self.feed.files, load)
+            conflicts = ledger.read("conflicts", load).where(F.col("load") == load)
+            dates = DaySet([r[0] for r in conflicts.select("sale_date").distinct().collect()])
+            stored = self.stored_outside(days, dates).join(conflicts, "invoice_id", "left_semi")
+            revoked = stored.select("date").distinct().collect()
+            if revoked:
+                days = DaySet(days.days + sorted(r["date"] for r in revoked), days.ranks)
+            ledger.refresh_quarantine(load)
+        wh.replace_days("stage.sales", ledger.sales(days.predicate("sale_date"), load), days.days)
+        return days, load, files
+
+    def stored_outside(self, days: DaySet, among: DaySet | None = None) -> DataFrame:
+        """invoice_id and date of what stage or star hold on days other than ``days`` (only those of ``among``, if given).
+
+        Both are read, since a stopped load may have left them apart.
+        """
+        stage = self.warehouse.read("stage.sales").where(~days.predicate())
+        facts = self.warehouse.read("dds.fact_sales").where(~days.calendar_predicate())
+        if among is not None:
+            stage, facts = stage.where(among.predicate()), facts.where(among.calendar_predicate())
+        return stage.select("invoice_id", "date").unionByName(
+            facts.select("invoice_id", F.to_date(F.col("calendar_id").cast("string"), "yyyyMMdd").alias("date")))
+
     def stored_elsewhere(self, sales: DataFrame, days: DaySet) -> DataFrame:
-        """The sales whose invoice the stage holds on a day other than ``days``, as violations."""
-        stored = self.warehouse.read("stage.sales").where(~days.predicate()).select("invoice_id")
-        return stored.join(sales, "invoice_id", "left_semi").select(
+        """The sales that are stored on a day other than ``days``, as violations."""
+        return self.stored_outside(days).select("invoice_id").distinct().join(sales, "invoice_id", "left_semi").select(
             F.lit("stage.sales").alias("table_name"), F.lit("stored_on_another_day").alias("check_name"),
             F.col("invoice_id").alias("key_value"), F.lit(1).cast("bigint").alias("n"))
 
@@ -274,10 +306,11 @@ class Loader:
                     .select(F.lit(entity.link_table).alias("table_name"), F.lit("missing_link").alias("check_name"),
                             F.lit(None).cast("string").alias("key_value"), F.col("n").cast("bigint"))
                 )
-            elsewhere = wh.read("dds.fact_sales").where(~days.calendar_predicate()).join(wide, "invoice_id", "left_semi")
-            violations = violations.unionByName(elsewhere.select(
-                F.lit("dds.fact_sales").alias("table_name"), F.lit("stored_on_another_day").alias("check_name"),
-                F.col("invoice_id").alias("key_value"), F.lit(1).cast("bigint").alias("n")))
+            if not self.ledger:
+                elsewhere = wh.read("dds.fact_sales").where(~days.calendar_predicate()).join(wide, "invoice_id", "left_semi")
+                violations = violations.unionByName(elsewhere.select(
+                    F.lit("dds.fact_sales").alias("table_name"), F.lit("stored_on_another_day").alias("check_name"),
+                    F.col("invoice_id").alias("key_value"), F.lit(1).cast("bigint").alias("n")))
             raise_on_violations(violations, "sales cannot be published")
             def publish_members(entity: N.Entity) -> None:
                 cols = [entity.id_col, *entity.entity_cols]
@@ -303,7 +336,14 @@ class Loader:
     def load(self, days: DaySet) -> None:
         """Stage, normalized store and star for the days, in that order."""
         checkpoint_root(self.spark)
-        self.load_dds(self.load_nds(self.load_stage(days)))
+        if self.ledger:
+            self.warehouse.create(side_tables=True)
+            days, load, files = self._load_stage_from_ledger(days)
+            self.load_dds(self.load_nds(days))
+            if files is not None:
+                InvoiceLedger(self.warehouse).finish(load, files)
+        else:
+            self.load_dds(self.load_nds(self.load_stage(days)))
 
     def load_day(self, day: dt.date) -> None:
         self.load(DaySet.single(day))

@@ -48,6 +48,10 @@ class Feed:
     folder: str
     lines_path: str | None = None
 
+    @property
+    def lines_location(self) -> str:
+        return self.lines_path or table_path(self.folder, "invoice_feed")
+
     @property
     def lines(self) -> DataFrame:
         if self.lines_path:

@@ -43,10 +43,12 @@ class Warehouse:
         return (S.WAREHOUSE_TABLES.get(table) or S.SIDE_TABLES[table])[1]
 
     def exists(self, table: str) -> bool:
+        return self.folder_exists(self.path(table))
+
+    def folder_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def create(self, side_tables: bool = False) -> list[str]:
         """Create every missing table empty, with its schema and partitioning.
