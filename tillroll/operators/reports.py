@@ -207,9 +207,11 @@ def single_value(df: DataFrame, by: list[str], col: str) -> DataFrame:
     )
 
 
-def sales_overview(star: DataFrame, filters: Filters) -> DataFrame:
+def sales_overview(star: DataFrame, filters: Filters, measures: list[Column] | None = None) -> DataFrame:
     """The five figures per date plus one total row, from a single scan.
 
+    ``measures`` states the figures for rows that aren't single sales.
+
     ``rollup("date")`` yields the per-date rows and the grand total in one
     aggregation; ``grouping_id`` tells them apart. A rollup over no rows
     gives no total row, so the result is fully outer-joined with a one-row
@@ -217,7 +219,7 @@ def sales_overview(star: DataFrame, filters: Filters) -> DataFrame:
     count 0 when nothing passes.
     """
     df = apply_filters(star, filters)
-    rolled = df.rollup("date").agg(*headline_measures(), F.grouping_id().alias("_g")).select(
+    rolled = df.rollup("date").agg(*(measures or headline_measures()), F.grouping_id().alias("_g")).select(
         (F.col("_g") == 1).alias("is_total"), "date", "sales_count", "avg_ticket", "revenue", "cogs", "profit"
     )
     total_key = star.sparkSession.range(1).select(

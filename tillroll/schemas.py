@@ -343,7 +343,17 @@ LOAD_JOURNAL_SCHEMA = T.StructType(
     ]
 )
 
-# Tables kept beside the seventeen: refused lines and files, the live daily figures and the load journal.
+# Tables kept beside the seventeen: refused lines and files, the live daily figures, the sales mart and journals.
+SALES_MART_SCHEMA = _struct(
+    ("branch_name", T.StringType()), ("grouping", T.StringType()), ("member1", T.StringType()), ("member2", T.StringType()),
+    ("sales_count", T.LongType()), ("ticket_count", T.LongType()), ("revenue", SUM_MONEY), ("cogs", SUM_MONEY),
+    ("profit", SUM_MONEY), ("refresh", T.IntegerType()), ("date", T.DateType()),
+)
+
+SALES_MART_DAYS_SCHEMA = _struct(
+    ("date", T.DateType()), ("n_sales", T.LongType()), ("fingerprint", T.DecimalType(30, 0)), ("refresh", T.IntegerType()),
+)
+
 BACKFILL_RUNS_SCHEMA = _struct(
     ("run", T.IntegerType()), ("attempt", T.IntegerType()), ("first_date", T.DateType()), ("last_date", T.DateType()),
     ("status", T.StringType()), ("error", T.StringType()), ("stage_rows", T.LongType()), ("invoice_rows", T.LongType()),
@@ -355,6 +365,8 @@ SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "kpi.daily_sales": (DAILY_KPIS_SCHEMA, ["date"]),
     "stage.refused_files": (REFUSED_FILES_SCHEMA, []),
     "stage.load_journal": (LOAD_JOURNAL_SCHEMA, []),
+    "kpi.sales_mart": (SALES_MART_SCHEMA, ["date"]),
+    "kpi.sales_mart_days": (SALES_MART_DAYS_SCHEMA, []),
     "stage.backfill_runs": (BACKFILL_RUNS_SCHEMA, []),
 }
 
