@@ -8,7 +8,7 @@ from tests.test_feed_stream import line, write_reference
 from tests.test_late_data import stored_rows
 from tillroll import schemas as S
 from tillroll.operators.ledger import InvoiceLedger
-from tillroll.plans.loads import Loader
+from tillroll.plans.loads import DaySet, Loader
 from tillroll.sources.feed import Feed
 from tillroll.sources.warehouse import Warehouse
 
@@ -63,3 +63,21 @@ def test_stopped_load_starts_again_under_its_number(spark, tmp_path, monkeypatch
     assert facts == [("1", 20190105), ("3", 20190106)]
     refused = sorted((r.invoice_id or "", r.file_id) for r in loader.warehouse.read("stage.quarantine").collect())
     assert refused == [("", 1), *[("100-00-0002", f) for f in (1, 1, 2)], *[("100-00-0004", 2)] * 2]
+
+
+def test_resumed_backfill_writes_only_unfinished_days(spark, tmp_path):
+    folder, path = str(tmp_path / "reference"), str(tmp_path / "lines")
+    write_reference(spark, folder)
+    deliver(spark, path, [line(f"100-00-000{i}", f"1/{i}/2019", 1, branch="ABCA"[i % 4]) for i in range(1, 7)])
+    first, last = dt.date(2019, 1, 1), dt.date(2019, 1, 6)
+    feed = Feed(spark, folder, lines_path=path)
+    whole, stopped = (Loader(spark, feed, Warehouse(spark, str(tmp_path / name)), resume=True) for name in ("whole", "stopped"))
+    whole.load_range(first, last)
+    half = DaySet.between(first, dt.date(2019, 1, 3))
+    stopped.load_nds(stopped.load_stage(half))  # the star and the other days are missing
+    tables = ("stage.sales", "nds.invoices", "nds.invoice_branches")
+    written = {t: {*stopped.warehouse.read(t).where("date <= DATE'2019-01-03'").inputFiles()} for t in tables}
+    stopped.load_range(first, last)
+    for table, files in written.items():
+        assert len(files) == 3 and files <= {*stopped.warehouse.read(table).inputFiles()}
+    assert stored_rows(stopped.warehouse) == stored_rows(whole.warehouse)

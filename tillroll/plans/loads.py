@@ -38,7 +38,7 @@ from tillroll.operators.star import calendar_members, holiday_flags, with_holida
 from tillroll.operators.validate import annotate_lines, with_arrival_day
 from tillroll.sources.feed import Feed
 from tillroll.session import checkpoint_root
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, changed_partitions
 
 
 def run_concurrently(tasks: list) -> None:
@@ -53,28 +53,6 @@ def run_concurrently(tasks: list) -> None:
             f.result()
 
 
-def changed_partitions(fresh: DataFrame, stored: DataFrame, part: str, cols: list[str]) -> list:
-    """Partition values whose rows differ between two versions of a table.
-
-    Each partition is fingerprinted by its row count and the sum of its rows'
-    64-bit hashes (as a decimal, so the sum cannot overflow); only the
-    fingerprints, one row per partition, are compared and collected.
-    """
-    data = [c for c in cols if c != part]
-
-    def fingerprint(df: DataFrame, tag: str) -> DataFrame:
-        # The hash skips NULLs, so where they stand is hashed too.
-        h = F.xxhash64(*[F.col(c) for c in data], *[F.col(c).isNull() for c in data]).cast("decimal(20,0)")
-        return df.groupBy(F.col(part).alias(f"_p{tag}")).agg(
-            F.count(F.lit(1)).alias(f"_n{tag}"), F.sum(h).alias(f"_h{tag}")
-        )
-
-    a, b = fingerprint(fresh, "a"), fingerprint(stored, "b")
-    joined = a.join(b, a["_pa"].eqNullSafe(b["_pb"]), "full")
-    differ = ~(F.col("_na").eqNullSafe(F.col("_nb")) & F.col("_ha").eqNullSafe(F.col("_hb")))
-    return [r[0] for r in joined.where(differ).select(F.coalesce("_pa", "_pb")).collect()]
-
-
 def days_between(lo: dt.date, hi: dt.date) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
@@ -128,6 +106,9 @@ class Loader:
     With ``ledger`` on, a load reads only feed files that no earlier load has read, and
     takes the rest from the warehouse's :class:`InvoiceLedger`. This suits feeds that only
     grow: a line that was read stays. Without it every load reads the whole feed.
+
+    With ``resume`` on, a load compares each table's days with what is stored and writes those
+    that differ, so a backfill that was stopped writes only what it still lacks.
     """
 
     spark: SparkSession
@@ -136,6 +117,11 @@ class Loader:
     holiday_calendar: str = "base"
     branch_history: bool = False
     ledger: bool = False
+    resume: bool = False
+
+    def _replace_days(self, table: str, rows: DataFrame, days: DaySet) -> None:
+        replace = self.warehouse.replace_changed_days if self.resume else self.warehouse.replace_days
+        replace(table, rows, days.days)
 
     # ---- stage -----------------------------------------------------------
     def load_stage(self, days: DaySet) -> DaySet:
@@ -162,7 +148,7 @@ class Loader:
             try:
                 if has_other_days:
                     raise_on_violations(self.stored_elsewhere(sales, days), "sales cannot be loaded")
-                self.warehouse.replace_days("stage.sales", sales, days.days)
+                self._replace_days("stage.sales", sales, days)
             finally:
                 sales.unpersist()
             self.write_quarantine(annotated)
@@ -186,7 +172,7 @@ class Loader:
             if revoked:
                 days = DaySet(days.days + sorted(r["date"] for r in revoked), days.ranks)
             ledger.refresh_quarantine(load)
-        wh.replace_days("stage.sales", ledger.sales(days.predicate("sale_date"), load), days.days)
+        self._replace_days("stage.sales", ledger.sales(days.predicate("sale_date"), load), days)
         return days, load, files
 
     def stored_outside(self, days: DaySet, among: DaySet | None = None) -> DataFrame:
@@ -253,12 +239,12 @@ class Loader:
             run_concurrently(lookups)
             # Re-read the lookups: the frames above are plans over tables that have since grown.
             day_tables = [
-                lambda: wh.replace_days(
-                    "nds.invoices", N.invoices_of(stage, wh.read("nds.dict_gross_margin_perc")), days.days
+                lambda: self._replace_days(
+                    "nds.invoices", N.invoices_of(stage, wh.read("nds.dict_gross_margin_perc")), days
                 )
             ]
             for entity in N.ENTITIES:
-                day_tables.append(lambda e=entity: wh.replace_days(e.link_table, self._links(stage, e), days.days))
+                day_tables.append(lambda e=entity: self._replace_days(e.link_table, self._links(stage, e), days))
             run_concurrently(day_tables)
             return days
         finally:
@@ -328,7 +314,7 @@ class Loader:
                 "unit_price", "quantity", "tax", "total", "time", "cogs", "gross_margin_perc",
                 "gross_income", "rating", calendar_id("date").alias("calendar_id"),
             )
-            wh.replace_days("dds.fact_sales", facts, days.days)
+            self._replace_days("dds.fact_sales", facts, days)
         finally:
             wide.unpersist()
 

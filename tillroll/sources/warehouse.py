@@ -25,6 +25,28 @@ from tillroll.session import checkpoint_root
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def changed_partitions(fresh: DataFrame, stored: DataFrame, part: str, cols: list[str]) -> list:
+    """Partition values whose rows differ between two versions of a table.
+
+    Each partition is fingerprinted by its row count and the sum of its rows'
+    64-bit hashes (as a decimal, so the sum cannot overflow); only the
+    fingerprints, one row per partition, are compared and collected.
+    """
+    data = [c for c in cols if c != part]
+
+    def fingerprint(df: DataFrame, tag: str) -> DataFrame:
+        # The hash skips NULLs, so where they stand is hashed too.
+        h = F.xxhash64(*[F.col(c) for c in data], *[F.col(c).isNull() for c in data]).cast("decimal(20,0)")
+        return df.groupBy(F.col(part).alias(f"_p{tag}")).agg(
+            F.count(F.lit(1)).alias(f"_n{tag}"), F.sum(h).alias(f"_h{tag}")
+        )
+
+    a, b = fingerprint(fresh, "a"), fingerprint(stored, "b")
+    joined = a.join(b, a["_pa"].eqNullSafe(b["_pb"]), "full")
+    differ = ~(F.col("_na").eqNullSafe(F.col("_nb")) & F.col("_ha").eqNullSafe(F.col("_hb")))
+    return [r[0] for r in joined.where(differ).select(F.coalesce("_pa", "_pb")).collect()]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -119,6 +141,19 @@ class Warehouse:
         for key in sorted(stale, key=str):
             self._empty_partition(table, part, key)
 
+    def replace_changed_days(self, table: str, df: DataFrame, days: list[dt.date | None]) -> None:
+        """As :meth:`replace_days`, but days whose stored rows equal those of ``df`` aren't written."""
+        (part,) = self.partitions(table)
+        schema = self.schema(table)
+        keys = [self._key(part, d) for d in days]
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changed = {*changed_partitions(rows, self.read(table).where(F.col(part).isin(keys)), part, schema.fieldNames())}
+            if changed:
+                self.replace_days(table, rows.where(F.col(part).isin([*changed])), [d for d, k in zip(days, keys) if k in changed])
+        finally:
+            rows.unpersist()
+
     @staticmethod
     def _key(part: str, day: dt.date | None):
         if day is None:
