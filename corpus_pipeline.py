@@ -1,11 +1,13 @@
 """From raw documents to training shards: each stage works on what the one before it kept.
 
-Every stage but the last returns documents with the columns it was given.
+Every stage but the last returns documents with the columns it was given, whatever their names.
+A null text counts as empty: no stage rejects it for its text. Rows that share a doc_id are
+decided on together: all of them stay if one of them does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillroll.llm.decontaminate import find_benchmark_passages
 from tillroll.llm.importance import select_quality
@@ -36,20 +38,26 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut benchmark passages out of the texts; drop documents of which they cover most."""
-    found = find_benchmark_passages(docs, table(spark, folder, "benchmark"), keep=docs.columns)
-    changed = F.col("n_hit") > 0
-    lengths = {"n_chars": F.when(changed, F.char_length("clean_text")).otherwise(F.col("n_chars"))}
+    others = [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c != "text"]
+    found = find_benchmark_passages(docs.select("text", F.struct(*others).alias("row")), table(spark, folder, "benchmark"), keep=["row"])
+    changed, row = F.col("n_hit") > 0, F.col("row")
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("clean_text")
+        if name == "n_chars":
+            return F.when(changed, F.char_length("clean_text")).otherwise(row.getField(name))
+        return row.getField(name)
+
     return found.where(F.col("n_hit") <= MOST_COVERED * F.col("n_words")).select(
-        *(F.col("clean_text").alias(c) if c == "text" else lengths.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c)
-          for c in docs.columns))
+        *(column(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target sizes."""
-    copies = saved(mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
-    copies = small_side(copies.withColumnRenamed("doc_id", "mixed_id"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"])).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*(docs[c] for c in docs.columns))
+    copies = saved(mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")), "copies")
+    rows = docs.select(F.struct("*").alias("row")).join(small_side(copies), F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
