@@ -16,3 +16,12 @@ def test_a_language_with_one_short_document_leaves_the_others_alone(spark, mediu
     found = identify(starts, samples).join(docs.select("doc_id", "lang"), "doc_id")
     right, total = found.agg(F.count_if(F.col("lang_pred") == F.col("lang")), F.count("*")).first()
     assert total > 500 and right >= 0.97 * total
+
+
+def test_new_ids_change_no_prediction(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "lang")
+    found = [
+        {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify(rows, labelled_samples(rows)).collect()}
+        for rows in (docs, docs.withColumn("doc_id", 90_000 - F.col("doc_id")))
+    ]
+    assert found[0] == {90_000 - i: result for i, result in found[1].items()}

@@ -60,3 +60,9 @@ def test_packed_tokens_decode_to_the_texts(spark):
     for i, text in enumerate(texts):
         ids = [x for (doc, _), own in sorted(pieces.items()) if doc == i for x in own]
         assert ids[-1] == words.end and words.encoding.decode(ids[:-1]) == (text or "")
+
+
+def test_lines_of_documents_with_text_ids(spark):
+    docs = spark.createDataFrame([("b", "a line to keep\nshort"), ("a", "A line to keep "), (None, "a line to keep")], "doc_id string, text string")
+    found = {r["doc_id"]: r["kept_text"] for r in dedup_lines(docs).collect()}
+    assert found == {"a": "A line to keep ", "b": "short", None: ""}

@@ -13,7 +13,7 @@ from tillroll.llm.arrow_text import PUNCTUATION_AND_SPACE, hashed_words, small_b
 from tillroll.llm.language_id import SuffixAutomaton
 
 WINDOW = 10
-MOST_BENCHMARK_BYTES = 100_000_000
+MOST_BENCHMARK_BYTES = 8_000_000  # an automaton takes about 115 times its text, in every Python worker
 
 
 class BenchmarkAutomaton:

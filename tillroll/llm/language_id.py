@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillroll.llm.arrow_text import small_batches, text_bytes
+from tillroll.llm.storage import checkpointed, small_side
 
 SAMPLE_ROWS = 200
 EXCERPT = 400
@@ -123,17 +124,21 @@ def phrases(texts: pa.Array, samples: tuple[bytes, ...]) -> tuple[np.ndarray, np
 
 
 def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt: int = EXCERPT) -> dict[str, bytes]:
-    """Up to ``sample_rows`` excerpts of ``excerpt`` characters per language, those with the smallest hashes of doc_id.
+    """Up to ``sample_rows`` excerpts of ``excerpt`` characters per language, of the texts with the smallest hashes.
 
-    Each language keeps its own text, up to ``LEARNED_BYTES``, however little another one has.
+    Copies of a text count once. Each language keeps its own text, up to ``LEARNED_BYTES``, however
+    little another one has. The documents' ids play no part.
     """
-    spread = F.xxhash64("doc_id")
+    spread = F.xxhash64("text")
     start = 1 + F.pmod(spread, F.greatest(F.char_length("text") - excerpt, F.lit(1)))
-    best = Window.partitionBy("lang").orderBy("hash", "part")
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    order = Window.partitionBy("lang").orderBy("hash")
+    taken = small_side(checkpointed(
+        labelled.select("lang", spread.alias("hash")).distinct()
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_rows)))
+    parts = labelled.select("lang", spread.alias("hash"), F.substr("text", start.cast("int"), F.lit(excerpt)).alias("part"))
     chosen = (
-        docs.where("lang IS NOT NULL AND text IS NOT NULL")
-        .select("lang", spread.alias("hash"), F.substr("text", start.cast("int"), F.lit(excerpt)).alias("part"))
-        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= sample_rows)
+        parts.join(taken, ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("part").alias("part"))
         .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "part"))).alias("parts"))
         .orderBy("lang").collect()
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import NumericType
 
 from tillroll.llm.storage import checkpointed, saved
 
@@ -73,6 +74,15 @@ class LineRuns:
         return lines.join(known, KEY).where(later).select("doc_id", "version", "position")
 
 
+def batch_bounds(lines: DataFrame, batches: int) -> list:
+    """Values of doc_id that divide the lines into batches of similar size."""
+    if isinstance(lines.schema["doc_id"].dataType, NumericType):
+        return lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
+    ids = lines.where("doc_id IS NOT NULL").groupBy("doc_id").count().orderBy(F.xxhash64("doc_id")).limit(1000)
+    ordered = [r["doc_id"] for r in ids.orderBy("doc_id").collect()]
+    return [ordered[len(ordered) * i // batches] for i in range(1, batches)] if ordered else []
+
+
 def dedup_lines(docs: DataFrame, batches: int = 6, least: int = 10) -> DataFrame:
     """Drop lines that a document with a smaller doc_id already holds.
 
@@ -85,7 +95,7 @@ def dedup_lines(docs: DataFrame, batches: int = 6, least: int = 10) -> DataFrame
     Returns doc_id, n_lines, n_dropped and kept_text, one row per row of ``docs``.
     """
     lines = checkpointed(line_keys(docs, least))
-    bounds = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
+    bounds = batch_bounds(lines, batches)
     runs, low = LineRuns(), None
     for high in [*sorted(set(bounds)), None]:
         batch = lines if low is None else lines.where(F.col("doc_id") > low)
