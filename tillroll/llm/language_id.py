@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillroll.llm.arrow_text import small_batches, text_bytes
-from tillroll.llm.storage import checkpointed, small_side
 
 SAMPLE_ROWS = 200
 EXCERPT = 400
@@ -131,14 +130,11 @@ def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt: i
     """
     spread = F.xxhash64("text")
     start = 1 + F.pmod(spread, F.greatest(F.char_length("text") - excerpt, F.lit(1)))
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy("hash")
-    taken = small_side(checkpointed(
-        labelled.select("lang", spread.alias("hash")).distinct()
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_rows)))
-    parts = labelled.select("lang", spread.alias("hash"), F.substr("text", start.cast("int"), F.lit(excerpt)).alias("part"))
+    best = Window.partitionBy("lang").orderBy("hash", "part")
     chosen = (
-        parts.join(taken, ["lang", "hash"]).groupBy("lang", "rank").agg(F.min("part").alias("part"))
+        docs.where("lang IS NOT NULL AND text IS NOT NULL")
+        .select("lang", spread.alias("hash"), F.substr("text", start.cast("int"), F.lit(excerpt)).alias("part")).distinct()
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= sample_rows)
         .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "part"))).alias("parts"))
         .orderBy("lang").collect()
     )
