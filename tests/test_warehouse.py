@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tillroll import schemas as S
 from tillroll.operators import normalized as N
+from tillroll.operators.conform import conform_members
+from tillroll.operators.variants import store_survivors
 from tillroll.plans import warehouse_queries as W
 from tillroll.plans.loads import DaySet, Loader, star_from_warehouse, stage_day
+from tillroll.plans.sales import feed_sales
 from tillroll.sources.feed import Feed
 from tillroll.sources.warehouse import Warehouse
 
@@ -61,6 +64,22 @@ def test_ids_follow_first_seen_order(backfill):
         assert starts == sorted(starts)
 
 
+def test_survivors_give_one_member_per_meaning(backfill, spark, small):
+    wh = backfill.warehouse
+    store_survivors(wh)
+    rows = wh.read("dds.member_survivors").collect()
+    ids = {(r.entity, r.survivor_id) for r in rows}
+    assert ids == {(r.entity, r.member_id) for r in rows if r.member_id == r.survivor_id} and len(ids) < len(rows)
+    assert sum(r.n_sales for r in rows) == 4 * wh.read("dds.fact_sales").count()
+    conformed = conform_members(feed_sales(spark, small))
+    star = star_from_warehouse(wh, survivors=True)
+    for stored, keys in ((["branch_name", "city"], ["branch", "city"]), (["customer_type", "gender"],) * 2,
+                         (["payment_method"], ["payment"]), (["product_line"],) * 2):
+        # A survivor keeps its stored spelling, so the groups' sizes are compared.
+        sizes = [sorted(r["count"] for r in df.groupBy(*by).count().collect()) for df, by in ((star, stored), (conformed, keys))]
+        assert sizes[0] == sizes[1], stored
+
+
 def test_rerun_of_range_changes_nothing(backfill):
     before = snapshot(backfill.warehouse)
     backfill.load_range(W.BACKFILL_FIRST_DAY, W.BACKFILL_LAST_DAY)

@@ -22,6 +22,12 @@ def folded(text: str | Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def listed_spelling(column: str, value: Column) -> Column:
+    """The spelling that :data:`SPELLINGS` lists for a value of a stage column; other text as it is."""
+    known = F.create_map(*[F.lit(x) for s in SPELLINGS[column] for x in (s.lower(), s)])
+    return F.coalesce(F.element_at(known, folded(value)), value)
+
+
 def conform_members(sales: DataFrame) -> DataFrame:
     """Sales (stage columns) whose spelling variants take one form.
 
@@ -29,9 +35,8 @@ def conform_members(sales: DataFrame) -> DataFrame:
     list: variants of one city take the form, without outer spaces, that most sales have
     (ties: the smaller text). Conforming twice changes nothing.
     """
-    for column, spellings in SPELLINGS.items():
-        known = F.create_map(*[F.lit(x) for s in spellings for x in (s.lower(), s)])
-        sales = sales.withColumn(column, F.coalesce(F.element_at(known, folded(column)), F.col(column)))
+    for column in SPELLINGS:
+        sales = sales.withColumn(column, listed_spelling(column, F.col(column)))
     forms = sales.where("city IS NOT NULL").groupBy(folded("city").alias("_key"), F.trim("city").alias("form")).agg(
         F.count("*").alias("n"))
     chosen = forms.groupBy("_key").agg(F.min(F.struct(-F.col("n"), "form"))["form"].alias("_city"))

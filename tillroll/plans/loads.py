@@ -352,8 +352,11 @@ class Loader:
 
 
 def star_from_warehouse(wh: Warehouse, days: DaySet | None = None,
-                        dims: Sequence[str] = ("calendar", *(e.name for e in N.ENTITIES))) -> DataFrame:
-    """The star read back from the facts and the dimensions named in ``dims``; the others are neither read nor joined."""
+                        dims: Sequence[str] = ("calendar", *(e.name for e in N.ENTITIES)), survivors: bool = False) -> DataFrame:
+    """The star read back from the facts and the dimensions named in ``dims``; the others are neither read nor joined.
+
+    With ``survivors``, spelling variants of a member show as the one that ``dds.member_survivors`` maps them to.
+    """
     star = wh.read("dds.fact_sales")
     if days is not None:
         star = star.where(days.calendar_predicate())
@@ -362,6 +365,10 @@ def star_from_warehouse(wh: Warehouse, days: DaySet | None = None,
         star = star.join(calendar if days is None else calendar.where(days.predicate()), "calendar_id")
     for entity in N.ENTITIES:
         if entity.name in dims:
+            if survivors:
+                stands_for = wh.read("dds.member_survivors").where(F.col("entity") == entity.name).select(
+                    F.col("member_id").alias(entity.id_col), "survivor_id")
+                star = star.join(stands_for, entity.id_col, "left").drop(entity.id_col).withColumnRenamed("survivor_id", entity.id_col)
             star = star.join(wh.read(entity.dim_table), entity.id_col, "left")
     return star.select(*[c for c in S.STAR_COLUMNS if c in star.columns])
 

@@ -19,6 +19,7 @@ from tillroll.functions.calendar import business_day
 from tillroll.operators import normalized as N
 from tillroll.operators.checks import check_foreign_key, check_primary_key
 from tillroll.operators.reports import avg_ticket
+from tillroll.operators.variants import store_survivors
 from tillroll.plans.loads import DaySet, Loader, star_from_warehouse, stage_day
 from tillroll.plans.sales import ADMITTED_SALES_SQL
 from tillroll.session import work_folder
@@ -203,6 +204,13 @@ def report_from_stored_star(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def merge_member_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """After a backfill, every stored member with the spelling variant that stands for it in reports."""
+    wh = backfilled(spark, folder, "merge_member_variants").warehouse
+    store_survivors(wh)
+    return wh.read("dds.member_survivors")
+
+
 def warehouse_violations(wh: Warehouse) -> DataFrame:
     """Every key violation of the stored warehouse, one row per offending key value."""
     pk = {

@@ -354,6 +354,11 @@ SALES_MART_DAYS_SCHEMA = _struct(
     ("date", T.DateType()), ("n_sales", T.LongType()), ("fingerprint", T.DecimalType(30, 0)), ("refresh", T.IntegerType()),
 )
 
+MEMBER_SURVIVORS_SCHEMA = _struct(
+    ("entity", T.StringType()), ("attr1", T.StringType()), ("attr2", T.StringType()), ("member_id", T.IntegerType()),
+    ("survivor_id", T.IntegerType()), ("survivor1", T.StringType()), ("survivor2", T.StringType()), ("n_sales", T.LongType()),
+)
+
 BACKFILL_RUNS_SCHEMA = _struct(
     ("run", T.IntegerType()), ("attempt", T.IntegerType()), ("first_date", T.DateType()), ("last_date", T.DateType()),
     ("status", T.StringType()), ("error", T.StringType()), ("stage_rows", T.LongType()), ("invoice_rows", T.LongType()),
@@ -367,6 +372,7 @@ SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "stage.load_journal": (LOAD_JOURNAL_SCHEMA, []),
     "kpi.sales_mart": (SALES_MART_SCHEMA, ["date"]),
     "kpi.sales_mart_days": (SALES_MART_DAYS_SCHEMA, []),
+    "dds.member_survivors": (MEMBER_SURVIVORS_SCHEMA, []),
     "stage.backfill_runs": (BACKFILL_RUNS_SCHEMA, []),
 }
 
