@@ -365,6 +365,13 @@ BACKFILL_RUNS_SCHEMA = _struct(
     ("fact_rows", T.LongType()),
 )
 
+STAR_CHANGES_SCHEMA = _struct(
+    ("change", T.StringType()), ("invoice_id", T.StringType()), ("date", T.DateType()), ("branch_name", T.StringType()),
+    ("city", T.StringType()), ("customer_type", T.StringType()), ("gender", T.StringType()), ("payment_method", T.StringType()),
+    ("product_line", T.StringType()), ("total", T.DecimalType(18, 4)), ("cogs", T.DecimalType(18, 4)),
+    ("gross_income", T.DecimalType(18, 4)), ("delivered", T.DateType()),
+)
+
 SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "stage.quarantine": (QUARANTINE_SCHEMA, ["arrival_day"]),
     "kpi.daily_sales": (DAILY_KPIS_SCHEMA, ["date"]),
@@ -374,6 +381,7 @@ SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "kpi.sales_mart_days": (SALES_MART_DAYS_SCHEMA, []),
     "dds.member_survivors": (MEMBER_SURVIVORS_SCHEMA, []),
     "stage.backfill_runs": (BACKFILL_RUNS_SCHEMA, []),
+    "dds.star_changes": (STAR_CHANGES_SCHEMA, ["delivered"]),
 }
 
 FEED_FILES_SCHEMA = T.StructType(
