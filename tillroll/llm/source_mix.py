@@ -3,39 +3,49 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from tillroll.llm.storage import checkpointed
+from tillroll.llm.storage import checkpointed, small_side
+from tillroll.operators.keys import number_rows
 
-MOST_SOURCES = 100_000
 ROUNDING_ROWS = 20_000
 NEWTON_STEPS = 60
 CLOSE = 1e-9
 MOVES = 8
 
 
-def capped_targets(sizes: Mapping[object, float], weights: Mapping[object, float], cap: float) -> dict[object, float]:
-    """Share the total size by weight; a target stops at ``cap`` times its size and the rest is shared anew."""
-    targets = {k: 0.0 for k in sizes}
-    open_keys, left = {k for k, v in sizes.items() if v > 0}, float(sum(sizes.values()))
-    while open_keys:
-        weight = sum(weights[k] for k in open_keys)
-        full = {k for k in open_keys if left * weights[k] / weight > cap * sizes[k]}
-        if not full:
-            return targets | {k: left * weights[k] / weight for k in open_keys}
-        targets |= {k: cap * float(sizes[k]) for k in full}
-        left -= sum(targets[k] for k in full)
-        open_keys -= full
-    return targets
+def source_targets(sources: DataFrame, weights: Sequence[float], cap: float) -> DataFrame:
+    """Share the sources' total size by weight; a target stops at ``cap`` times its source's size, the rest is shared anew.
 
+    ``sources`` (source, size) get ``weights`` in turn, by code point with null last. Adds number and
+    target. Each round of sharing is one aggregation that tells what a weight of 1 is worth among the sources
+    that have not reached their limit.
+    """
+    numbered = number_rows(sources, [F.col("source").asc_nulls_last()], "number")
+    turn = F.pmod(F.col("number") - 1, F.lit(len(weights))) + 1
+    rows = checkpointed(numbered.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn)))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    limit, share = cap * F.col("size"), 0.0
+    while True:
+        below = (F.col("size") > 0) & (limit >= share * F.col("weight"))
+        weight, full = rows.agg(F.sum(F.when(below, F.col("weight"))), F.sum(F.when(~below, limit))).first()
+        again = (total - (full or 0)) / weight if weight else math.inf
+        if again <= share or not weight:
+            break
+        share = again
+    target = F.least(limit.cast("double"), F.lit(share) * F.col("weight")) if weight else limit.cast("double")
+    return rows.withColumn("target", target).drop("weight")
+
+
+def balanced_rates(cells: DataFrame, margins: Sequence[str], cap: float = 3.0) -> DataFrame:
+    """Rates that bring the expected sizes of every margin's values to their targets.
 
-def balanced_rates(rows: DataFrame, margins: Mapping[str, Mapping[object, float]], size: str = "size",
-                   cap: float = 3.0) -> dict[str, dict[object, float]]:
-    """Log tilts that bring the expected sizes of every margin's values to their targets.
+    ``cells`` has a row for each combination of the columns ``margins``, its size ``cell_size``, and for each
+    margin m the target ``target_m`` of its value. Adds ``rate``.
 
     Of all document rates up to ``cap`` that meet the targets, entropy balancing takes
     those closest to 1 in relative entropy: the product of one factor per margin value.
@@ -44,29 +54,21 @@ def balanced_rates(rows: DataFrame, margins: Mapping[str, Mapping[object, float]
     summed sizes give gradient and Hessian exactly. Values of one margin are
     disjoint, which makes its Hessian diagonal; several margins are solved in turn.
     """
-    spark, names = rows.sparkSession, list(margins)
-    cells = checkpointed(rows.groupBy(*names).agg(F.sum(size).cast("double").alias("cell_size")))
-    tilts = {m: {v: 0.0 for v in margins[m]} for m in names}
-    for step in range(NEWTON_STEPS * len(names)):
-        name = names[step % len(names)]
-        tilted = cells.withColumn("tilt", F.lit(0.0))
-        for m in names:
-            kind = rows.schema[m].dataType.simpleString()
-            factors = spark.createDataFrame(list(tilts[m].items()), f"value {kind}, own_tilt double")
-            tilted = tilted.join(F.broadcast(factors), F.col(m).eqNullSafe(F.col("value"))).select(
-                *names, "cell_size", (F.col("tilt") + F.col("own_tilt")).alias("tilt"))
-        rate = F.least(F.exp("tilt"), F.lit(float(cap)))
-        now = {r[0]: r[1] for r in tilted.groupBy(name).agg(F.sum(F.col("cell_size") * rate)).collect()}
-        off = 0.0
-        for value, target in margins[name].items():
-            expected = now.get(value) or 0.0
-            if expected > 0:
-                off = max(off, abs(expected - target) / max(target, 1.0))
-                newton = (target - expected) / expected
-                tilts[name][value] = min(tilts[name][value] + newton, math.log(cap))
-        if off < CLOSE and (len(names) == 1 or step >= len(names)):
+    tilts = [f"tilt_{m}" for m in margins]
+    rate = F.least(F.exp(sum((F.col(t) for t in tilts), F.lit(0.0))), F.lit(float(cap)))
+    cells = cells.select("*", *[F.lit(0.0).alias(t) for t in tilts])
+    for step in range(NEWTON_STEPS * len(margins)):
+        name = margins[step % len(margins)]
+        tilt, target, expected = F.col(f"tilt_{name}"), F.col(f"target_{name}"), F.col("expected")
+        newton = F.least(tilt + (target - expected) / expected, F.lit(math.log(cap)))
+        cells = checkpointed(
+            cells.withColumn("expected", F.sum(F.col("cell_size") * rate).over(Window.partitionBy(name)))
+            .withColumn("off", F.when(expected > 0, F.abs(expected - target) / F.greatest(target, F.lit(1.0))))
+            .withColumn(f"tilt_{name}", F.when(expected > 0, newton).otherwise(tilt)))
+        off = cells.agg(F.max("off")).first()[0] or 0.0
+        if off < CLOSE and (len(margins) == 1 or step >= len(margins)):
             break
-    return tilts
+    return cells.withColumn("rate", rate).drop("expected", "off", *tilts)
 
 
 def whole_copies(sizes: Sequence[int], rates: Sequence[float], cap: int) -> list[int]:
@@ -104,29 +106,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: int
 
     A text's size is its number of words between ASCII white space (null: 0). Sources,
     sorted by code point with null last, get ``weights`` in turn and share the size of
-    the whole corpus; see :func:`capped_targets`. Rates come from
+    the whole corpus; see :func:`source_targets`. Rates come from
     :func:`balanced_rates` and are rounded within groups of about ``ROUNDING_ROWS``
     documents of a source, so a dominant source is rounded by many tasks. The result
-    depends on the rows alone, not on their order. More than ``MOST_SOURCES`` sources
-    are refused.
+    depends on the rows alone, not on their order.
 
     Returns doc_id, size, source_size, target, taken and copies, one row per row of
     ``docs``; an empty corpus gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = checkpointed(docs.select("doc_id", "source", size.alias("size")))
-    found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).limit(
-        MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
-    sizes = {r["source"]: r["size"] for r in found}
-    targets = capped_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(sizes)}, cap)
-    tilts = balanced_rates(rows, {"source": targets}, cap=cap)["source"] if found else {}
-    per_source = docs.sparkSession.createDataFrame(
-        [(r["source"], r["size"], targets[r["source"]], min(float(cap), math.exp(tilts[r["source"]])),
-          -(-r["n"] // ROUNDING_ROWS), i) for i, r in enumerate(found)],
-        "name string, source_size long, target double, rate double, parts long, number int")
+    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")), weights, cap)
+    cells = sources.select("*", F.col("size").alias("cell_size"), F.col("target").alias("target_source"))
+    per_source = checkpointed(balanced_rates(cells, ["source"], cap).select(
+        F.col("source").alias("name"), F.col("size").alias("source_size"), "target", "rate", "number",
+        F.ceil(F.col("n") / ROUNDING_ROWS).alias("parts")))
 
     def rounded(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
@@ -136,7 +130,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: int
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return (
-        rows.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name")))
+        rows.join(small_side(per_source), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.col("parts")))
         .select("doc_id", "size", "source_size", "target", "rate", "number", "part")
         .groupBy("number", "part")
