@@ -43,3 +43,14 @@ def test_star_read_for_a_day_prunes_and_broadcasts(spark, small, tmp_path):
     assert "PartitionFilters: [isnotnull(calendar_id" in plan
     assert "BroadcastHashJoin" in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_a_filter_on_calendar_attributes_prunes_fact_partitions(spark, small, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "w"))
+    Loader(spark, Feed(spark, small), wh).load_range(dt.date(2019, 1, 30), dt.date(2019, 2, 3))
+    star = star_from_warehouse(wh)
+    chosen = star.where("month = 2 AND week_day = 6")
+    plan = executed(chosen)
+    assert "dynamicpruning" in plan
+    assert {r["date"] for r in chosen.collect()} == {dt.date(2019, 2, 2)}
+    assert chosen.count() == star.where("date = DATE '2019-02-02'").count()
