@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same, duck
 from tillroll.operators.history import HISTORY_COLUMNS, cityless_branches, daily_city, scd2_merge
+from tillroll.plans.branch_evidence import BRANCH_VERSION_EVIDENCE_SQL, branch_version_evidence
 from tillroll.plans.loads import Loader
 from tillroll.plans.sales import feed_sales
 from tillroll import schemas as S
@@ -33,3 +35,7 @@ def test_history_load_links_each_sale_to_its_version(spark, small, tmp_path):
     outside = links.where(F.col("start_ts").isNotNull() & ~((F.col("date") >= F.col("start_ts")) & (F.col("date") < F.col("end_ts"))))
     assert outside.count() == 0
     assert wh.read("dds.fact_sales").count() == sales.count()
+
+
+def test_evidence_matches_reference_sql(spark, odd):
+    assert_same(branch_version_evidence(spark, odd), duck(odd), BRANCH_VERSION_EVIDENCE_SQL)

@@ -6,6 +6,10 @@ with the same city form one version with a half-open validity
 ``[start_ts, end_ts)``; the last version is open-ended and current. A branch
 returning to an earlier city opens a new version.
 
+The sales per branch, date and city are kept as counts, so a late sale changes one
+count and never needs the other sales of its branch. Their table has a row per branch,
+date and city, however many sales there are, and is written as a whole.
+
 Merging rebuilds the versions of the branches it is given from all their daily
 cities. A version that has a city in common with a stored one, at an overlapping
 time, keeps its id. All windows are per branch over one row per date, so their size
@@ -23,15 +27,20 @@ from tillroll.operators.keys import max_id, number_rows
 HISTORY_COLUMNS = ["branch_id", "branch_name", "city", "start_ts", "end_ts", "is_current", "version"]
 
 
+def city_counts(sales: DataFrame, key: str = "branch", attr: str = "city") -> DataFrame:
+    """(branch_name, city, date, n): the sales of each branch and date per city, NULL cities too."""
+    return sales.groupBy(F.col(key).alias("branch_name"), F.col(attr).alias("city"), "date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def prevailing_cities(counts: DataFrame) -> DataFrame:
+    """(branch_name, date, city): the most frequent city of each branch and date in ``city_counts``."""
+    best = counts.where("city IS NOT NULL").groupBy("branch_name", "date").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "city")).alias("b"))
+    return best.select("branch_name", "date", F.col("b.city").alias("city"))
+
+
 def daily_city(sales: DataFrame, key: str = "branch", attr: str = "city") -> DataFrame:
     """(branch_name, date, city): the prevailing city of each branch and sale date."""
-    counted = (
-        sales.where(F.col(attr).isNotNull())
-        .groupBy(F.col(key).alias("branch_name"), "date", F.col(attr).alias("city"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    best = counted.groupBy("branch_name", "date").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "city")).alias("b"))
-    return best.select("branch_name", "date", F.col("b.city").alias("city"))
+    return prevailing_cities(city_counts(sales, key, attr))
 
 
 def scd2_merge(history: DataFrame, observations: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def version_on_date(sales: DataFrame, history: DataFrame, key: str = "branch") -
 
 
 def cityless_branches(sales: DataFrame, key: str = "branch") -> DataFrame:
-    """(branch_name, date, NULL city) for branches without a city in any of ``sales``.
+    """(branch_name, date, NULL city) for branches without a city in any of ``sales``, which may be their counts.
 
     Such a branch gets one version with an unknown city, so its sales still link.
     """

@@ -31,7 +31,7 @@ from tillroll.functions.parsing import parse_sale_date
 from tillroll.operators import normalized as N
 from tillroll.operators.admit import admitted_sales, conflicting_invoices, quarantine
 from tillroll.operators.checks import check_primary_key, raise_on_violations
-from tillroll.operators.history import cityless_branches, daily_city, scd2_merge, version_on_date
+from tillroll.operators.history import city_counts, cityless_branches, prevailing_cities, scd2_merge, version_on_date
 from tillroll.operators.keys import new_members
 from tillroll.operators.ledger import InvoiceLedger
 from tillroll.operators.star import calendar_members, holiday_flags, with_holiday_flag
@@ -257,19 +257,30 @@ class Loader:
         return N.links_of(stage, members, entity)
 
     def _merge_branch_history(self, days: DaySet) -> DaySet:
-        """Rebuild the history of the branches that sold on ``days`` from all their staged sales.
+        """Rebuild the history of the branches with sales on ``days``, now or before, from the stored city counts.
 
+        Of the stage only ``days`` are read, and days without counts yet. The counts are stored
+        last, so a load that stops before that finds the same branches when it runs again.
         Returns the days with those added on which a stored sale now belongs to another version.
         """
         wh = self.warehouse
-        stage, stored = wh.read("stage.sales").select("branch", "city", "date"), wh.read("nds.branches")
-        touched = stage.where(days.predicate()).select(F.col("branch").alias("touched")).distinct()
-        sales = stage.join(touched, F.col("branch").eqNullSafe(F.col("touched")), "left_semi")
-        merged = scd2_merge(stored, daily_city(sales).unionByName(cityless_branches(sales))).checkpoint()
-        before = version_on_date(sales.select("branch", "date").distinct(), stored).withColumnRenamed("branch_id", "old_id")
+        counts, stored = wh.read("nds.branch_cities"), wh.read("nds.branches")
+        counted = {r["date"] for r in counts.select("date").distinct().collect()}
+        others = sorted(wh.stored_partitions("stage.sales", "date") - counted - {*days.days})
+        recounted = DaySet(days.days + others) if others else days
+        fresh = city_counts(wh.read("stage.sales").where(recounted.predicate())).checkpoint()
+        touched = fresh.select("branch_name").union(counts.where(recounted.predicate()).select("branch_name"))
+        updated = counts.where(~recounted.predicate()).unionByName(fresh)
+        known = updated.alias("k").join(
+            touched.distinct().alias("t"), F.col("k.branch_name").eqNullSafe(F.col("t.branch_name")), "left_semi")
+        cities = prevailing_cities(known).unionByName(cityless_branches(known, "branch_name"))
+        merged = scd2_merge(stored, cities).checkpoint()
+        dates = known.select(F.col("branch_name").alias("branch"), "date").distinct()
+        before = version_on_date(dates, stored).withColumnRenamed("branch_id", "old_id")
         moved = version_on_date(before, merged).where(~days.predicate() & ~F.col("old_id").eqNullSafe(F.col("branch_id")))
         again = sorted(r["date"] for r in moved.select("date").distinct().collect())
         wh.overwrite("nds.branches", merged)
+        wh.overwrite("nds.branch_cities", updated)
         return DaySet(days.days + again, days.ranks) if again else days
 
     # ---- star ------------------------------------------------------------

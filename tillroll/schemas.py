@@ -372,8 +372,13 @@ STAR_CHANGES_SCHEMA = _struct(
     ("gross_income", T.DecimalType(18, 4)), ("delivered", T.DateType()),
 )
 
+BRANCH_CITIES_SCHEMA = _struct(
+    ("branch_name", T.StringType()), ("city", T.StringType()), ("n", T.LongType()), ("date", T.DateType()),
+)
+
 SIDE_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "stage.quarantine": (QUARANTINE_SCHEMA, ["arrival_day"]),
+    "nds.branch_cities": (BRANCH_CITIES_SCHEMA, []),
     "kpi.daily_sales": (DAILY_KPIS_SCHEMA, ["date"]),
     "stage.refused_files": (REFUSED_FILES_SCHEMA, []),
     "stage.load_journal": (LOAD_JOURNAL_SCHEMA, []),

@@ -137,7 +137,7 @@ class Warehouse:
         finally:
             out.unpersist()
         wanted = {self._key(part, d) for d in days}
-        stale = (wanted & self._stored_keys(table, part)) - written
+        stale = (wanted & self.stored_partitions(table, part)) - written
         for key in sorted(stale, key=str):
             self._empty_partition(table, part, key)
 
@@ -160,7 +160,7 @@ class Warehouse:
             return None
         return int(day.strftime("%Y%m%d")) if part == "calendar_id" else day
 
-    def _stored_keys(self, table: str, part: str) -> set:
+    def stored_partitions(self, table: str, part: str) -> set:
         """Partition values that have a folder, from one directory listing.
 
         Listing the table's top folder costs one call per table instead of a
