@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -13,13 +14,16 @@ from tillroll.llm.arrow_text import PUNCTUATION_AND_SPACE, hashed_words, small_b
 from tillroll.llm.language_id import SuffixAutomaton
 
 WINDOW = 10
-MOST_BENCHMARK_BYTES = 8_000_000  # an automaton takes about 115 times its text, in every Python worker
+MOST_BENCHMARK_BYTES = 8_000_000  # every Python worker holds the automaton, about 20 times its text
 
 
 class BenchmarkAutomaton:
     """A generalised suffix automaton over the words of all items, which finds their windows in a text.
 
     A window is ``window`` consecutive words of an item, or a whole item of fewer words.
+
+    Nearly every state has a single transition, and its window a single item. These lie in
+    flat arrays with one entry per state; dictionaries hold only the others.
     """
 
     def __init__(self, items: Iterable[tuple[object, np.ndarray]], window: int = WINDOW):
@@ -27,37 +31,55 @@ class BenchmarkAutomaton:
         self.window = window
         self.shortest = min([window, *(len(words) for _, words in items)])
         self.vocabulary = np.unique(np.concatenate([words for _, words in items])) if items else np.zeros(0, np.uint64)
+        numbered = [np.searchsorted(self.vocabulary, words).tolist() for _, words in items]
         automaton = SuffixAutomaton()
-        self.next, self.link, self.length = automaton.next, automaton.link, automaton.length
-        self.items: dict[int, set] = {}
-        short: dict[int, set] = {}
-        numbered = [(item, np.searchsorted(self.vocabulary, words).tolist()) for item, words in items]
-        for _, words in numbered:
+        for words in numbered:
             last = 0
             for word in words:
                 last = automaton.extend(last, word)
-        for item, words in numbered:
+        self.link, self.length = array("i", automaton.link), array("i", automaton.length)
+        self.word, self.next = array("i", [-1]) * len(self.link), array("i", [-1]) * len(self.link)
+        self.more_next: dict[int, int] = {}
+        for state, nexts in enumerate(automaton.next):
+            for word, after in nexts.items():
+                if self.word[state] < 0:
+                    self.word[state], self.next[state] = word, after
+                else:
+                    self.more_next[state << 32 | word] = after
+        self.names = [item for item, _ in items]
+        self.owner = array("i", [-1]) * len(self.link)
+        self.more_owners: dict[int, set[int]] = {}
+        self.short: dict[int, set[int]] = {}
+        for number, words in enumerate(numbered):
             if len(words) < window:
                 state = 0
                 for word in words:
-                    state = self.next[state][word]
-                short.setdefault(state, set()).add(item)
+                    state = self._after(state, word)
+                self.short.setdefault(state, set()).add(number)
             else:
                 for _, _, state in self._matches(words, {}):
-                    self.items.setdefault(state, set()).add(item)
-        self.short = short
+                    if self.owner[state] < 0:
+                        self.owner[state] = number
+                    elif self.owner[state] != number:
+                        self.more_owners.setdefault(state, set()).add(number)
+
+    def _after(self, state: int, word: int) -> int:
+        """The state that a word leads to, or -1."""
+        return self.next[state] if self.word[state] == word else self.more_next.get(state << 32 | word, -1)
 
-    def _matches(self, words: list[int], short: dict[int, set]) -> Iterator[tuple[int, int, int]]:
+    def _matches(self, words: list[int], short: dict[int, set[int]]) -> Iterator[tuple[int, int, int]]:
         """Windows that end at each word: (first word, word after the last, state)."""
-        nexts, link, length, window = self.next, self.link, self.length, self.window
+        link, length, window, after_word = self.link, self.length, self.window, self._after
         state = size = 0
         for at, word in enumerate(words, 1):
-            while state and word not in nexts[state]:
+            after = after_word(state, word)
+            while after < 0 and state:
                 state = link[state]
                 size = length[state]
-            if word not in nexts[state]:
+                after = after_word(state, word)
+            if after < 0:
                 continue
-            state = nexts[state][word]
+            state = after
             size += 1
             if size >= window:
                 while length[link[state]] >= window:
@@ -75,7 +97,7 @@ class BenchmarkAutomaton:
         """Which words of a text lie in a window, and the items whose windows occur."""
         hit, found = np.zeros(len(hashes), bool), set()
         if not len(self.vocabulary) or not len(hashes):
-            return hit, found
+            return hit, set()
         numbers = np.searchsorted(self.vocabulary, hashes)
         known = self.vocabulary.take(numbers, mode="clip") == hashes
         edges = np.flatnonzero(np.diff(known, prepend=False, append=False))
@@ -83,8 +105,12 @@ class BenchmarkAutomaton:
             if end - start >= self.shortest:
                 for first, after, state in self._matches(numbers[start:end].tolist(), self.short):
                     hit[start + first:start + after] = True
-                    found |= self.short[state] if after - first < self.window else self.items[state]
-        return hit, found
+                    if after - first < self.window:
+                        found |= self.short[state]
+                    else:
+                        found.add(self.owner[state])
+                        found |= self.more_owners.get(state, set())
+        return hit, {self.names[number] for number in found}
 
 
 def without_spans(text: str, starts: np.ndarray, ends: np.ndarray, hit: np.ndarray) -> str:
@@ -117,10 +143,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").collect()
     words = hashed_words(pa.array([r["text"] for r in rows], pa.string()), PUNCTUATION_AND_SPACE)
     items = [(r["item_id"], words.hashes[words.rows[i]:words.rows[i + 1]]) for i, r in enumerate(rows)]
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast(BenchmarkAutomaton(items, window))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = BenchmarkAutomaton(shared.value, window)
+        automaton = shared.value
         for batch in small_batches(batches):
             texts = batch.column("text")
             found = hashed_words(texts, PUNCTUATION_AND_SPACE)
