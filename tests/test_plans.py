@@ -3,7 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.operators.admit import lines_to_load, repeated_ids, sold_once
+from tillroll.operators.validate import annotate_lines
 from tillroll.plans import dashboard as D
 from tillroll.plans import feed_checks as C
 from tillroll.plans.loads import DaySet, Loader, star_from_warehouse
@@ -54,3 +57,12 @@ def test_a_filter_on_calendar_attributes_prunes_fact_partitions(spark, small, tm
     assert "dynamicpruning" in plan
     assert {r["date"] for r in chosen.collect()} == {dt.date(2019, 2, 2)}
     assert chosen.count() == star.where("date = DATE '2019-02-02'").count()
+
+
+def test_sales_on_one_line_are_admitted_without_a_shuffle_of_their_values(spark, small):
+    feed = Feed(spark, small)
+    repeated = spark.createDataFrame(repeated_ids(feed.lines).collect(), "id_hash long")
+    lines = lines_to_load(annotate_lines(feed.lines, feed.files), F.broadcast(repeated), F.lit(True))
+    plan = executed(sold_once(lines))
+    assert "Aggregate" not in plan and "hashpartitioning" not in plan
+    assert 0 < sold_once(lines).count() < feed.lines.count()

@@ -53,6 +53,15 @@ def _null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]])
     return reduce(lambda a, b: a & b, [left[l].eqNullSafe(right[r]) for l, r in pairs])
 
 
+def member_sets(stage: DataFrame) -> DataFrame:
+    """The members that occur together in a sale, with first date and rank.
+
+    There are far fewer of these sets than sales, and they name every member of every entity.
+    """
+    cols = dict.fromkeys([*(c for e in ENTITIES for c in e.stage_cols), "gross_margin_perc"])
+    return stage.groupBy(*cols).agg(F.min("date").alias("date"), F.min("load_rank").alias("load_rank"))
+
+
 def members_of(batch: DataFrame, cols: list[str], names: list[str], rank: str = "load_rank") -> DataFrame:
     """Distinct members of a batch with first sale date and first load rank."""
     return batch.groupBy(*[F.col(c).alias(n) for c, n in zip(cols, names)]).agg(
@@ -104,17 +113,21 @@ def links_of(batch: DataFrame, members: DataFrame, entity: Entity) -> DataFrame:
     return batch.join(m, cond, "left").select("invoice_id", entity.id_col, "date")
 
 
-def denormalize(invoices: DataFrame, links: dict[str, DataFrame], entities: dict[str, DataFrame], dictionary: DataFrame) -> DataFrame:
-    """Rebuild wide sale rows: invoice measures plus the four members and the margin.
+def with_links(invoices: DataFrame, links: dict[str, DataFrame]) -> DataFrame:
+    """Invoices with the ids of their four members; an invoice without a link gets a NULL id.
+
+    Links join on (invoice_id, date), so day filters on invoices reach every link scan.
+    """
+    return reduce(lambda wide, e: wide.join(links[e.name], ["invoice_id", "date"], "left"), ENTITIES, invoices)
+
+
+def denormalize(linked: DataFrame, entities: dict[str, DataFrame], dictionary: DataFrame) -> DataFrame:
+    """Rebuild wide sale rows from linked invoices: their measures plus the four members and the margin.
 
-    Links join on (invoice_id, date), so day filters on invoices reach every
-    link scan; entities and the dictionary are small lookups. An invoice
-    without a link keeps NULL attributes.
+    Entities and the dictionary are small lookups. An invoice without a link keeps NULL attributes.
     """
-    wide = invoices
+    wide = linked
     for entity in ENTITIES:
-        link = links[entity.name]
-        wide = wide.join(link, ["invoice_id", "date"], "left")
         ent = entities[entity.name].select(entity.id_col, *entity.entity_cols)
         wide = wide.join(ent, entity.id_col, "left")
     d = dictionary.select("gross_margin_perc_id", "gross_margin_perc")

@@ -29,7 +29,8 @@ from tillroll import schemas as S
 from tillroll.functions.calendar import calendar_id
 from tillroll.functions.parsing import parse_sale_date
 from tillroll.operators import normalized as N
-from tillroll.operators.admit import admitted_sales, conflicting_invoices, quarantine
+from tillroll.operators.admit import (
+    admitted_sales, conflicting_invoices, lines_to_load, quarantine, repeated_ids, sold_once, unsettled)
 from tillroll.operators.checks import check_primary_key, raise_on_violations
 from tillroll.operators.history import city_counts, cityless_branches, prevailing_cities, scd2_merge, version_on_date
 from tillroll.operators.keys import new_members
@@ -41,6 +42,10 @@ from tillroll.session import checkpoint_root
 from tillroll.sources.warehouse import Warehouse, changed_partitions
 
 
+# Rows of one number each that a join may send to every executor: some 200 MB there.
+BROADCAST_ROWS = 4_000_000
+
+
 def run_concurrently(tasks: list) -> None:
     """Submit independent Spark jobs together and wait for all; the first error is raised.
 
@@ -53,6 +58,11 @@ def run_concurrently(tasks: list) -> None:
             f.result()
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, which should be persisted, marked for a broadcast join if there are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def days_between(lo: dt.date, hi: dt.date) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
@@ -119,9 +129,9 @@ class Loader:
     ledger: bool = False
     resume: bool = False
 
-    def _replace_days(self, table: str, rows: DataFrame, days: DaySet) -> None:
+    def _replace_days(self, table: str, rows: DataFrame, days: DaySet, in_days: bool = False) -> None:
         replace = self.warehouse.replace_changed_days if self.resume else self.warehouse.replace_days
-        replace(table, rows, days.days)
+        replace(table, rows, days.days, in_days)
 
     # ---- stage -----------------------------------------------------------
     def load_stage(self, days: DaySet) -> DaySet:
@@ -135,26 +145,34 @@ class Loader:
         self.warehouse.create(side_tables=True)
         if self.ledger:
             return self._load_stage_from_ledger(days)[0]
-        # Parsed once: the stage and the quarantine (which reads it twice) share it.
-        annotated = annotate_lines(self.feed.lines, self.feed.files).persist(StorageLevel.MEMORY_AND_DISK)
+        repeated = repeated_ids(self.feed.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        marks = broadcast_if_few(repeated)
+
+        def parsed_lines() -> DataFrame:
+            annotated = annotate_lines(self.feed.lines, self.feed.files)
+            return lines_to_load(annotated, marks, days.predicate("parsed.date")).persist(StorageLevel.MEMORY_AND_DISK)
+
+        # Parsed once: the stage and the quarantine share the lines.
+        lines = parsed_lines()
         try:
             stored = self.stored_outside(days)
             has_other_days = not stored.isEmpty()
             if has_other_days:
-                revoked = stored.join(conflicting_invoices(annotated), "invoice_id", "left_semi").select("date").distinct().collect()
+                conflicts = conflicting_invoices(unsettled(lines))
+                revoked = stored.join(conflicts, "invoice_id", "left_semi").select("date").distinct().collect()
                 if revoked:
                     days = DaySet(days.days + sorted(r["date"] for r in revoked), days.ranks)
-            sales = admitted_sales(annotated, days.predicate("parsed.date")).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if has_other_days:
-                    raise_on_violations(self.stored_elsewhere(sales, days), "sales cannot be loaded")
-                self._replace_days("stage.sales", sales, days)
-            finally:
-                sales.unpersist()
-            self.write_quarantine(annotated)
+                    lines.unpersist()
+                    lines = parsed_lines()
+            sales = sold_once(lines).unionByName(admitted_sales(unsettled(lines), days.predicate("parsed.date")))
+            if has_other_days:
+                raise_on_violations(self.stored_elsewhere(sales, days), "sales cannot be loaded")
+            self._replace_days("stage.sales", sales, days)
+            self.write_quarantine(unsettled(lines))
             return days
         finally:
-            annotated.unpersist()
+            lines.unpersist()
+            repeated.unpersist()
 
     def _load_stage_from_ledger(self, days: DaySet) -> tuple[DaySet, int, DataFrame | None]:
         """Take in the new feed files and replace the days' stage partitions; also returns the load's number and files.
@@ -223,32 +241,35 @@ class Loader:
         wh = self.warehouse
         if self.branch_history:
             days = self._merge_branch_history(days)
-        stage = days.with_rank(wh.read("stage.sales").where(days.predicate()))
-        stage = stage.persist(StorageLevel.MEMORY_AND_DISK)
+        stage = wh.read("stage.sales").where(days.predicate())
+        members = N.member_sets(days.with_rank(stage)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            members.count()  # stored before several jobs ask for it at once
             lookups = [
                 lambda: wh.append(
-                    "nds.dict_gross_margin_perc", N.new_margin_rows(stage, wh.read("nds.dict_gross_margin_perc"))
+                    "nds.dict_gross_margin_perc", N.new_margin_rows(members, wh.read("nds.dict_gross_margin_perc"))
                 )
             ]
             for entity in N.ENTITIES:
                 if not (self.branch_history and entity.name == "branch"):
                     lookups.append(
-                        lambda e=entity: wh.append(e.table, N.new_entity_rows(stage, wh.read(e.table), e))
+                        lambda e=entity: wh.append(e.table, N.new_entity_rows(members, wh.read(e.table), e))
                     )
             run_concurrently(lookups)
             # Re-read the lookups: the frames above are plans over tables that have since grown.
+            # The stage is read day by day and lookups are small, so the rows reach the writers in days already.
             day_tables = [
                 lambda: self._replace_days(
-                    "nds.invoices", N.invoices_of(stage, wh.read("nds.dict_gross_margin_perc")), days
+                    "nds.invoices", N.invoices_of(stage, wh.read("nds.dict_gross_margin_perc")), days, in_days=True
                 )
             ]
             for entity in N.ENTITIES:
-                day_tables.append(lambda e=entity: self._replace_days(e.link_table, self._links(stage, e), days))
+                day_tables.append(
+                    lambda e=entity: self._replace_days(e.link_table, self._links(stage, e), days, in_days=True))
             run_concurrently(day_tables)
             return days
         finally:
-            stage.unpersist()
+            members.unpersist()
 
     def _links(self, stage: DataFrame, entity: N.Entity) -> DataFrame:
         members = self.warehouse.read(entity.table)
@@ -284,21 +305,28 @@ class Loader:
         return DaySet(days.days + again, days.ranks) if again else days
 
     # ---- star ------------------------------------------------------------
-    def wide_rows(self, days: DaySet) -> DataFrame:
+    def linked_invoices(self, days: DaySet) -> DataFrame:
+        """The days' invoices with the ids of their members."""
         wh = self.warehouse
-        invoices = wh.read("nds.invoices").where(days.predicate())
         links = {e.name: wh.read(e.link_table).where(days.predicate()) for e in N.ENTITIES}
+        return N.with_links(wh.read("nds.invoices").where(days.predicate()), links)
+
+    def wide_rows(self, days: DaySet) -> DataFrame:
+        wh = self.warehouse
         entities = {e.name: wh.read(e.table) for e in N.ENTITIES}
-        return N.denormalize(invoices, links, entities, wh.read("nds.dict_gross_margin_perc"))
+        return N.denormalize(self.linked_invoices(days), entities, wh.read("nds.dict_gross_margin_perc"))
 
     def load_dds(self, days: DaySet) -> None:
         wh = self.warehouse
-        wide = self.wide_rows(days).persist(StorageLevel.MEMORY_AND_DISK)
+        wide = self.linked_invoices(days).persist(StorageLevel.MEMORY_AND_DISK)
+        ids = wide.groupBy("date", *[e.id_col for e in N.ENTITIES]).agg(F.count(F.lit(1)).alias("n_sales"))
+        ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            ids.count()  # stores the invoices too, before several jobs ask for them at once
             violations = check_primary_key(wide, ["invoice_id"], "wide")
             for entity in N.ENTITIES:
                 violations = violations.unionByName(
-                    wide.where(F.col(entity.id_col).isNull()).groupBy().agg(F.count(F.lit(1)).alias("n"))
+                    ids.where(F.col(entity.id_col).isNull()).groupBy().agg(F.sum("n_sales").alias("n"))
                     .where("n > 0")
                     .select(F.lit(entity.link_table).alias("table_name"), F.lit("missing_link").alias("check_name"),
                             F.lit(None).cast("string").alias("key_value"), F.col("n").cast("bigint"))
@@ -311,22 +339,23 @@ class Loader:
             raise_on_violations(violations, "sales cannot be published")
             def publish_members(entity: N.Entity) -> None:
                 cols = [entity.id_col, *entity.entity_cols]
-                members = wide.select(*cols).distinct()
+                members = ids.select(entity.id_col).distinct().join(wh.read(entity.table).select(*cols), entity.id_col, "left")
                 wh.append(entity.dim_table, new_members(members, wh.read(entity.dim_table), cols))
 
             def publish_dates() -> None:
                 holidays = holiday_flags(self.feed.holidays, self.holiday_calendar)
-                dates = new_members(wide.select("date").distinct(), wh.read("dds.dim_calendar"), ["date"])
+                dates = new_members(ids.select("date").distinct(), wh.read("dds.dim_calendar"), ["date"])
                 wh.append("dds.dim_calendar", calendar_members(dates, holidays))
 
             run_concurrently([lambda e=e: publish_members(e) for e in N.ENTITIES] + [publish_dates])
-            facts = wide.select(
+            facts = wide.join(wh.read("nds.dict_gross_margin_perc"), "gross_margin_perc_id", "left").select(
                 "invoice_id", "branch_id", "customer_id", "payment_id", "product_id",
                 "unit_price", "quantity", "tax", "total", "time", "cogs", "gross_margin_perc",
                 "gross_income", "rating", calendar_id("date").alias("calendar_id"),
             )
             self._replace_days("dds.fact_sales", facts, days)
         finally:
+            ids.unpersist()
             wide.unpersist()
 
     # ---- jobs ------------------------------------------------------------

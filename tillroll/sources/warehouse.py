@@ -112,36 +112,41 @@ class Warehouse:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).checkpoint()
         rows.write.mode("overwrite").parquet(self.path(table))
 
-    def replace_days(self, table: str, df: DataFrame, days: list[dt.date | None]) -> None:
+    def replace_days(self, table: str, df: DataFrame, days: list[dt.date | None], in_days: bool = False) -> None:
         """Make the table's rows for ``days`` exactly the rows of ``df``.
 
         Days present in ``df`` are rewritten by a dynamic partition overwrite;
         the rows are rebalanced by day first, so each day lands in few files
-        while adaptive execution still splits an oversized day. Listed days
-        that hold rows but are absent from ``df`` are emptied. ``df`` is
-        persisted so the day list and the write share one computation.
+        while adaptive execution still splits an oversized day. ``in_days`` says
+        that ``df`` comes day by day already and needs no rebalancing. Listed days
+        that hold rows but are absent from ``df`` are emptied. Only if some of the
+        days are stored is ``df`` persisted, so the list of its days and the write
+        share one computation.
         """
         schema = self.schema(table)
         (part,) = self.partitions(table)
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = {self._key(part, d) for d in days} & self.stored_partitions(table, part)
+        written = set()
+        if stored:
+            out = out.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            written = {r[0] for r in out.select(part).distinct().collect()}
+            if stored:
+                written = {r[0] for r in out.select(part).distinct().collect()}
             (
-                out.hint("rebalance", part)
+                (out if in_days else out.hint("rebalance", part))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(part)
                 .parquet(self.path(table))
             )
         finally:
-            out.unpersist()
-        wanted = {self._key(part, d) for d in days}
-        stale = (wanted & self.stored_partitions(table, part)) - written
-        for key in sorted(stale, key=str):
+            if stored:
+                out.unpersist()
+        for key in sorted(stored - written, key=str):
             self._empty_partition(table, part, key)
 
-    def replace_changed_days(self, table: str, df: DataFrame, days: list[dt.date | None]) -> None:
+    def replace_changed_days(self, table: str, df: DataFrame, days: list[dt.date | None], in_days: bool = False) -> None:
         """As :meth:`replace_days`, but days whose stored rows equal those of ``df`` aren't written."""
         (part,) = self.partitions(table)
         schema = self.schema(table)
@@ -150,7 +155,7 @@ class Warehouse:
         try:
             changed = {*changed_partitions(rows, self.read(table).where(F.col(part).isin(keys)), part, schema.fieldNames())}
             if changed:
-                self.replace_days(table, rows.where(F.col(part).isin([*changed])), [d for d, k in zip(days, keys) if k in changed])
+                self.replace_days(table, rows.where(F.col(part).isin([*changed])), [d for d, k in zip(days, keys) if k in changed], in_days)
         finally:
             rows.unpersist()
 
