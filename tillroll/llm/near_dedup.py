@@ -30,7 +30,11 @@ PERCENT = 75
 FARTHEST = SYMBOLS // 2
 SKETCH = 192
 SKETCH_ERROR = 0.14  # four and a half standard deviations of a partial sketch's estimate
+NO_HASH = np.uint64(1 << 32)  # fills up a sketch of fewer than ``SKETCH`` hashes
 BLOCK_ROWS = 1000
+TASK_ROWS = 20_000
+PAIRS_AT_ONCE = 50_000
+SKETCHES_AT_ONCE = 5_000
 
 
 def features(docs: DataFrame) -> DataFrame:
@@ -120,35 +124,63 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def may_be_similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sets, given by their smallest hashes, can be similar enough. Sketches of small sets are complete."""
-    union, error = np.union1d(a, b), 0.01
-    if max(len(a), len(b)) == SKETCH:
-        union, error = union[:SKETCH], SKETCH_ERROR
-    common = len(np.intersect1d(np.intersect1d(a, b), union))
-    return common >= (PERCENT / 100 - error) * len(union)
+def padded_sketches(sketches: list[bytes]) -> np.ndarray:
+    """One row of ``SKETCH`` hashes per set, filled up with ``NO_HASH``."""
+    out = np.full((len(sketches), SKETCH), NO_HASH, np.uint64)
+    for row, sketch in zip(out, sketches):
+        row[:len(sketch) // 4] = np.frombuffer(sketch, np.uint32)
+    return out
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sets of each row, given by their smallest hashes, can be similar enough. Sketches of small sets are complete."""
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    real = both != NO_HASH
+    repeats = np.zeros(both.shape, bool)
+    repeats[:, 1:] = (both[:, 1:] == both[:, :-1]) & real[:, 1:]
+    place = np.cumsum(real & ~repeats, axis=1, dtype=np.int32)
+    partial = (a[:, -1] != NO_HASH) | (b[:, -1] != NO_HASH)
+    union = np.where(partial, np.minimum(place[:, -1], SKETCH), place[:, -1])
+    common = (repeats & (place <= union[:, None])).sum(axis=1)
+    return common >= (PERCENT / 100 - np.where(partial, SKETCH_ERROR, 0.01)) * union
 
 
 def pairs_across(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of differently labelled members of a bucket that may be similar, each from one of the buckets it shares."""
-    found = []
-    for key, rows in group.groupby("key", sort=False):
-        labels, nodes = rows["label"].to_numpy(), rows["node"].to_numpy()
-        symbols = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, SYMBOLS)
-        sizes, sketches = rows["n_shingles"].to_numpy(), rows["sketch"].tolist()
-        values, counts = np.unique(labels, return_counts=True)
-        for i in np.flatnonzero(labels != values[counts.argmax()]):
-            far = (symbols != symbols[i]).sum(axis=1)
-            fits = (far <= FARTHEST) & (labels != labels[i]) & (
-                100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i]))
-            near = np.flatnonzero(fits)
-            if len(near):
-                shared = bucket_keys(symbols[near]) == bucket_keys(symbols[i:i + 1])
-                first = bucket_keys(symbols[i:i + 1])[0][shared.argmax(axis=1)].view(np.int64)
-                own = np.frombuffer(sketches[i], np.uint32)
-                found += [(min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in near[first == key]
-                          if may_be_similar(own, np.frombuffer(sketches[j], np.uint32))]
-    return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+    """Pairs of differently labelled members of a bucket that may be similar, each from one of the buckets it shares.
+
+    The members of all buckets are compared together, some ``PAIRS_AT_ONCE`` pairs at a time. In a pair of
+    blocks only members of different blocks are, as each block also comes alone.
+    """
+    group = group.sort_values(["key", "label"], ignore_index=True)
+    keys, labels, nodes, blocks, sizes = (group[c].to_numpy() for c in ("key", "label", "node", "block", "n_shingles"))
+    one_block = group["i"].iloc[0] == group["j"].iloc[0]
+    symbols = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(-1, SYMBOLS)
+    shared_keys, sketches = bucket_keys(symbols).view(np.int64), padded_sketches(group["sketch"].tolist())
+
+    # Members of the bucket's largest group need no comparison of their own: the others meet them.
+    runs = group.groupby(["key", "label"], sort=False)["node"].transform("size")
+    largest = runs.groupby(keys).transform("idxmax").to_numpy()
+    others = np.flatnonzero(labels != labels[largest])
+    start, end = np.searchsorted(keys, keys[others], "left"), np.searchsorted(keys, keys[others], "right")
+    until = np.cumsum(end - start)
+    found = [np.empty((0, 2), np.int64)]
+    for turn in np.split(np.arange(len(others)), np.flatnonzero(np.diff(until // PAIRS_AT_ONCE)) + 1):
+        width = (end - start)[turn]
+        a = np.repeat(others[turn], width)
+        b = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + np.repeat(start[turn], width)
+        for fits in (
+            lambda: (labels[a] != labels[b]) & (one_block | (blocks[a] != blocks[b])),
+            lambda: 100 * np.minimum(sizes[a], sizes[b]) >= PERCENT * np.maximum(sizes[a], sizes[b]),
+            lambda: (symbols[a] != symbols[b]).sum(axis=1) <= FARTHEST,
+            lambda: shared_keys[a, (shared_keys[a] == shared_keys[b]).argmax(axis=1)] == keys[a],
+        ):
+            kept = fits()
+            a, b = a[kept], b[kept]
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+        for some in np.array_split(pairs, 1 + len(pairs) // SKETCHES_AT_ONCE):
+            near = some[may_be_similar(sketches[some[:, 0]], sketches[some[:, 1]])]
+            found.append(np.sort(nodes[near], axis=1))
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
 
 def across_groups(members: DataFrame, buckets: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -165,10 +197,12 @@ def across_groups(members: DataFrame, buckets: DataFrame, nodes: DataFrame, labe
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     spread = (
         labelled.join(several, "key").withColumn("block", block).withColumn("other", other)
-        .select("key", "node", "label", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        .select("key", "node", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                 F.when(F.col("blocks") == 1, F.pmod("key", F.lit(parts))).otherwise(F.col("key")).alias("part"))
         .join(nodes.select("node", "n_shingles", "signature", "sketch"), "node")
     )
+    # Comparing takes much longer than reading, so the tasks are made by rows and not by bytes.
+    spread = spread.repartition(1 + total // TASK_ROWS, "part", "i", "j")
     return spread.groupBy("part", "i", "j").applyInPandas(pairs_across, "a long, b long").distinct()
 
 
