@@ -147,3 +147,10 @@ def test_quarantine_rewrites_only_changed_arrival_days(spark, small, tmp_path):
     files_before = sorted(wh.read("stage.quarantine").inputFiles())
     loader.load_day(W.EXAMPLE_DAY)
     assert sorted(wh.read("stage.quarantine").inputFiles()) == files_before
+
+
+def test_reloaded_days_come_from_the_ledger(spark, small, monkeypatch):
+    loads = []
+    monkeypatch.setattr(Loader, "load_day", lambda loader, day: loads.append((day, loader.ledger)))
+    W.reload_day(spark, small)
+    assert len(loads) == 11 and loads[-1] == (W.RELOAD_DAY, True) and all(ledger for _, ledger in loads)
