@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import parse_sale_date, parse_time
 from tillroll.operators.admit import lines_to_load, repeated_ids, sold_once
 from tillroll.operators.validate import annotate_lines
 from tillroll.plans import dashboard as D
@@ -66,3 +67,9 @@ def test_sales_on_one_line_are_admitted_without_a_shuffle_of_their_values(spark,
     plan = executed(sold_once(lines))
     assert "Aggregate" not in plan and "hashpartitioning" not in plan
     assert 0 < sold_once(lines).count() < feed.lines.count()
+
+
+def test_dates_and_times_are_parsed_without_formatters(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("text"))
+    plan = executed(texts.select(parse_sale_date("text").alias("date"), parse_time("text").alias("time"))).lower()
+    assert "timestamp" not in plan and "date_format" not in plan

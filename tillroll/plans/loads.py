@@ -150,7 +150,9 @@ class Loader:
 
         def parsed_lines() -> DataFrame:
             annotated = annotate_lines(self.feed.lines, self.feed.files)
-            return lines_to_load(annotated, marks, days.predicate("parsed.date")).persist(StorageLevel.MEMORY_AND_DISK)
+            lines = lines_to_load(annotated, marks, days.predicate("parsed.date")).persist(StorageLevel.MEMORY_AND_DISK)
+            lines.count()  # stored before several jobs ask for them at once
+            return lines
 
         # Parsed once: the stage and the quarantine share the lines.
         lines = parsed_lines()
@@ -379,7 +381,8 @@ class Loader:
 
     def load_all(self) -> DaySet:
         """Load every date that the feed's lines name; returns these days."""
-        dates = self.feed.lines.select(parse_sale_date("date").alias("date")).where("date IS NOT NULL").distinct()
+        texts = self.feed.lines.select("date").distinct()  # far fewer than lines
+        dates = texts.select(parse_sale_date("date").alias("date")).where("date IS NOT NULL").distinct()
         days = DaySet(sorted(r["date"] for r in dates.collect()), contiguous=True)
         self.load(days)
         return days
