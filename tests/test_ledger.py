@@ -7,8 +7,9 @@ import pytest
 from tests.test_feed_stream import line, write_reference
 from tests.test_late_data import stored_rows
 from tillroll import schemas as S
-from tillroll.operators.ledger import InvoiceLedger
+from tillroll.operators.ledger import TABLES, InvoiceLedger
 from tillroll.plans.loads import DaySet, Loader
+from tillroll.session import checkpoint_root
 from tillroll.sources.feed import Feed
 from tillroll.sources.warehouse import Warehouse
 
@@ -81,3 +82,11 @@ def test_resumed_backfill_writes_only_unfinished_days(spark, tmp_path):
     for table, files in written.items():
         assert len(files) == 3 and files <= {*stopped.warehouse.read(table).inputFiles()}
     assert stored_rows(stopped.warehouse) == stored_rows(whole.warehouse)
+
+
+def test_lines_are_not_shuffled_to_find_the_few_in_conflict(spark):
+    checkpoint_root(spark)
+    lines = spark.createDataFrame([], TABLES["lines"]).checkpoint()
+    conflicts = spark.createDataFrame([("100-00-0001",)], "invoice_id string").checkpoint()
+    plan = InvoiceLedger._as_conflicts(lines, conflicts)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
