@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_sale_date, parse_time
 from tillroll.operators.admit import lines_to_load, repeated_ids, sold_once
+from tillroll.operators.normalized import ENTITIES, with_links
 from tillroll.operators.validate import annotate_lines
 from tillroll.plans import dashboard as D
 from tillroll.plans import feed_checks as C
@@ -60,6 +61,21 @@ def test_a_filter_on_calendar_attributes_prunes_fact_partitions(spark, small, tm
     assert chosen.count() == star.where("date = DATE '2019-02-02'").count()
 
 
+def test_invoices_meet_their_links_without_sorting(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "w"))
+    wh.create()
+    day = dt.date(2019, 1, 5)
+    wh.append("nds.invoices", spark.createDataFrame([("1", day), ("2", day)], "invoice_id string, date date").select(
+        *[F.col(c) if c in ("invoice_id", "date") else F.lit(None).alias(c) for c in wh.schema("nds.invoices").fieldNames()]))
+    for i, entity in enumerate(ENTITIES):
+        wh.append(entity.link_table, spark.createDataFrame([("1", i, day)], f"invoice_id string, {entity.id_col} int, date date"))
+    linked = with_links(wh.read("nds.invoices"), {e.name: wh.read(e.link_table) for e in ENTITIES})
+    plan = executed(linked)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert {tuple(r) for r in linked.select("invoice_id", *[e.id_col for e in ENTITIES]).collect()} == {
+        ("1", 0, 1, 2, 3), ("2", None, None, None, None)}
+
+
 def test_sales_on_one_line_are_admitted_without_a_shuffle_of_their_values(spark, small):
     feed = Feed(spark, small)
     repeated = spark.createDataFrame(repeated_ids(feed.lines).collect(), "id_hash long")
