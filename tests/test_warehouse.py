@@ -96,6 +96,20 @@ def test_day_by_day_equals_range(spark, small, tmp_path):
     assert snapshot(one.warehouse) == snapshot(many.warehouse)
 
 
+def test_stored_days_are_replaced_without_keeping_the_rows(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "w"))
+    days = [dt.date(2019, 1, 1), dt.date(2019, 1, 2), dt.date(2019, 1, 3), None]
+
+    def links(branch_id, *dates):
+        return spark.createDataFrame([("1", branch_id, d) for d in dates], "invoice_id string, branch_id int, date date")
+
+    wh.append("nds.invoice_branches", links(1, *days))
+    fresh = links(2, days[0])
+    monkeypatch.setattr(type(fresh), "persist", lambda *_: pytest.fail("rows are kept"))
+    wh.replace_days("nds.invoice_branches", fresh, [days[0], days[1], None])
+    assert {(r["date"], r["branch_id"]) for r in wh.read("nds.invoice_branches").collect()} == {(days[0], 2), (days[2], 1)}
+
+
 def test_single_day_on_odd_data_matches_reference(spark, odd, tmp_path):
     loader = Loader(spark, Feed(spark, odd), Warehouse(spark, str(tmp_path / "odd")))
     loader.load_day(W.EXAMPLE_DAY)
