@@ -1,8 +1,10 @@
 """One CSV file read in many blocks: the records are the same wherever the blocks end."""
 
 import csv
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import schemas as S
 from tillroll.sources.large_csv import read_large_sales_csv
@@ -51,6 +53,23 @@ def test_rows_do_not_depend_on_where_the_file_is_divided(spark, tmp_path, divide
         assert as_text(read_large_sales_csv(spark, str(tmp_path / "sales.csv")).collect()) == expected, size
 
 
+def test_records_of_one_file_stay_with_the_tasks_that_read_them(spark, tmp_path, divided):
+    rows = [[str(i), "two\nlines", *["x"] * (len(S.CSV_HEADERS) - 3), "\n" * (i % 9)] for i in range(200)]
+    write(tmp_path / "sales.csv", S.CSV_HEADERS, rows)
+    divided(997)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    before = {n: spark.conf.get(n) for n in settings}
+    try:
+        for n, v in settings.items():
+            spark.conf.set(n, v)
+        records = read_large_sales_csv(spark, str(tmp_path / "sales.csv")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for n, v in before.items():
+            spark.conf.set(n, v)
+    assert as_text(r[:-1] for r in records) == as_text([[v or None for v in r] for r in rows])
+    assert max(Counter(r["task"] for r in records).values()) < len(rows) / 2
+
+
 def test_fields_are_bound_by_name_and_a_missing_name_is_an_error(spark, tmp_path):
     header = ["extra", *reversed(S.CSV_HEADERS)]
     write(tmp_path / "a.csv", header, [["x", *[h.lower() for h in reversed(S.CSV_HEADERS)]]])
